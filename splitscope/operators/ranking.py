@@ -12,7 +12,8 @@ task; for an experiment arm or a whole table that is unbounded. Instead:
    add the broadcast offsets.
 
 An explicit slice count stops adaptive execution from coalescing the range
-partitions, so slice numbers are stable across both passes.
+partitions, and the sliced rows are checkpointed once, so slice numbers are
+the same in both passes even after a lost executor.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from splitscope.session import reliable_checkpoint
+
 
 def _slices(df: DataFrame, slices: int | None) -> int:
     if slices:
@@ -51,7 +54,10 @@ def ordered_positions(df: DataFrame, partition_cols: Sequence[str], order_cols:
     pcols = list(partition_cols)
     keys = pcols + list(order_cols)
     n = _slices(df, slices)
-    staged = df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id())
+    # Both passes below must see the same slice for every row; range bounds come
+    # from sampling, so the slice assignment is checkpointed once.
+    staged = reliable_checkpoint(
+        df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id()))
 
     seg_aggs = [F.count("*").alias("_cnt")] + [F.sum(F.col(c)).alias(f"_tot_{i}")
                                                  for i, c in enumerate(sums)]

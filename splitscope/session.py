@@ -71,3 +71,14 @@ def work_path(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "runs", f"{name}-{uuid.uuid4().hex}")
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where two passes over the same rows must see identical data (for
+    example, the same range-partition slice for every row) even if a task or
+    an executor is lost and recomputed in between.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
