@@ -702,6 +702,18 @@ FROM g, LATERAL (VALUES
   ('avg_order_value', CASE WHEN txs = 0 THEN NULL ELSE round(rev::DECIMAL(38,10) / txs, 4)::DECIMAL(12,4) END),
   ('revenue_per_user', round(rev::DECIMAL(38,10) / user_count, 4)::DECIMAL(12,4))) v(metric_name, metric_value)"""
 
+# ---- streaming results ------------------------------------------------------------------------
+
+STREAM_EVENTS_INGEST_SQL = "SELECT DISTINCT * FROM site_events"
+
+STREAMING_DAILY_METRICS_SQL = f"""WITH {_MEMBERS},
+nm AS (SELECT DISTINCT experiment_name, user_id, group_name FROM members),
+t AS (SELECT DISTINCT transaction_id, user_id, total_amount, transaction_date FROM shop_transactions
+      WHERE created_at <= transaction_date + INTERVAL 14 DAY)
+SELECT experiment_name, group_name, transaction_date::DATE AS day, count(DISTINCT transaction_id) AS orders,
+       count(DISTINCT user_id) AS buyers, coalesce(sum(total_amount), 0)::DECIMAL(20,2) AS revenue
+FROM nm JOIN t USING (user_id) GROUP BY ALL"""
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
@@ -733,6 +745,8 @@ def reference_sql() -> dict[str, str]:
         "register_views": CONVERSION_FUNNEL_SQL,
         "streaming_funnel": streaming_funnel,
         "streaming_conversion_ztest": CONVERSION_ZTEST_SQL,
+        "streaming_daily_metrics": STREAMING_DAILY_METRICS_SQL,
+        "stream_events_ingest": STREAM_EVENTS_INGEST_SQL,
         "cohort_rows": COHORT_ROWS_SQL,
         "cohort_user_summary": COHORT_USER_SUMMARY_SQL,
         "cohort_sizes": COHORT_SIZES_SQL,

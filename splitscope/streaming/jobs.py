@@ -12,7 +12,7 @@ rows:
   entry per (user, stage) or per converted user - bounded by users, not by
   events - and the small complete result is overwritten each batch;
 - ``live_daily_metrics``: de-duplicated member transactions are stored per
-  (day, batch) partition, and only the days a batch touches are recomputed.
+  (month, batch) partition, and only the months a batch touches are recomputed.
 
 The ``(spark, base)`` wrappers at the bottom run a job over a folder of stored
 tables until the available input is consumed and return the result table.
@@ -32,8 +32,8 @@ from splitscope.session import work_path
 from splitscope.sources.tables import SCHEMAS, ShopTables
 
 
-DAILY_SCHEMA = "experiment_name string, group_name string, orders bigint, buyers bigint, " \
-    "revenue decimal(20,2), day date"
+DAILY_SCHEMA = "experiment_name string, group_name string, day date, orders bigint, buyers bigint, " \
+    "revenue decimal(20,2)"
 FUNNEL_SCHEMA = "experiment_name string, group_name string, views bigint, add_to_cart bigint, " \
     "checkout bigint, purchases bigint"
 
@@ -138,14 +138,15 @@ def live_daily_metrics(transactions: DataFrame, nmembers: DataFrame, target: str
     Rows arriving more than ``max_delay_days`` after their transaction_date are
     left out; others land on their own day. Copies are dropped with state kept
     only within the watermark. Member transactions are stored under
-    ``target/_facts`` partitioned by (day, batch); a replayed batch overwrites
-    its own partitions. The days a batch touches are then recomputed and their
-    partitions of ``target/daily`` replaced.
+    ``target/_facts`` partitioned by (month, batch); a replayed batch overwrites
+    its own partitions. The months a batch touches are then recomputed from the
+    facts and their partitions of ``target/daily`` replaced, so a late row
+    updates its own (earlier) day.
     """
     spark = transactions.sparkSession
     facts_path = os.path.join(target, "_facts")
     daily_path = os.path.join(target, "daily")
-    _ensure_table(spark, daily_path, DAILY_SCHEMA)
+    _ensure_table(spark, daily_path, DAILY_SCHEMA + ", month date")
     on_time = transactions.where(
         F.col("created_at") <= F.col("transaction_date") + F.make_dt_interval(F.lit(max_delay_days)))
     # Watermarks need a zoned timestamp; the session time zone maps the zoneless value.
@@ -154,21 +155,22 @@ def live_daily_metrics(transactions: DataFrame, nmembers: DataFrame, target: str
                .dropDuplicatesWithinWatermark(["transaction_id"]))
     rows = deduped.where(F.col("user_id").isNotNull()).join(nmembers, "user_id").select(
         "experiment_name", "group_name", F.to_date("transaction_date").alias("day"),
-        "transaction_id", "user_id", "total_amount")
+        F.trunc("transaction_date", "month").alias("month"), "transaction_id", "user_id", "total_amount")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         staged = batch.withColumn("batch_id", F.lit(batch_id)).persist()
-        days = [r["day"] for r in staged.select("day").distinct().collect()]
-        if days:
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("day", "batch_id").parquet(facts_path))
-            facts = batch.sparkSession.read.parquet(facts_path).where(F.col("day").isin(days))
-            daily = facts.groupBy("experiment_name", "group_name", "day").agg(
+        # Months touched by one batch: bounded by the batch's time span plus the allowed delay.
+        months = [r["month"] for r in staged.select("month").distinct().collect()]
+        if months:
+            (staged.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("month", "batch_id").parquet(facts_path))
+            facts = batch.sparkSession.read.parquet(facts_path).where(F.col("month").isin(months))
+            daily = facts.groupBy("experiment_name", "group_name", "month", "day").agg(
                 F.count_distinct("transaction_id").alias("orders"),
                 F.count_distinct("user_id").alias("buyers"),
                 F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)").alias("revenue"))
-            (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("day").parquet(daily_path))
+            (daily.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("month").parquet(daily_path))
         staged.unpersist()
 
     _run(rows.writeStream.foreachBatch(write_batch), checkpoint)
