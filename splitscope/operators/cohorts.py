@@ -13,11 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from splitscope.functions.stats import null_double
-from splitscope.functions.stats import r2
+from splitscope.functions.stats import null_double, r2
 from splitscope.operators.experiment import CONTROL, TREATMENT
 from splitscope.operators.members import (
-    distinct_transactions, group_names, members, named_members, valid_assignments)
+    distinct_transactions, group_names, members, named_members)
 
 CELL_KEYS = ["experiment_name", "cohort_month", "group_name", "period_number"]
 
@@ -235,5 +234,5 @@ __all__ = [
     "cohort_rows", "cohort_user_summary", "cohort_members", "cohort_sizes", "monthly_user_revenue",
     "cohort_cells", "approx_cohort_cells", "cohort_ltv", "retention_matrix",
     "retention_lift_by_period", "arpu_lift_by_period", "retention_curve", "cumulative_revenue_curve",
-    "cell_stats", "overall_retention_lift", "cohort_coverage", "valid_assignments",
+    "cell_stats", "overall_retention_lift", "cohort_coverage",
 ]

@@ -9,7 +9,6 @@ from splitscope.functions.stats import null_double
 from splitscope.operators.experiment import CONTROL, TREATMENT
 
 
-
 def test_results(ztest: DataFrame, welch: DataFrame) -> DataFrame:
     """Both tests per experiment in one shape: one 'conversion' and one 'revenue' row."""
     conv = ztest.select(

@@ -14,10 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splitscope.functions.stats import null_double
 from splitscope.functions.stats import (
     CI_Z, Z_ALPHA_HALF, Z_POWER, detectable_effect, power_at, r2, required_sample_size,
-    safe_ratio, two_sided_normal_p, two_sided_t_p)
+    null_double, safe_ratio, two_sided_normal_p, two_sided_t_p)
 from splitscope.operators.members import members, user_transaction_totals
 from splitscope.operators.ranking import ordered_positions
 

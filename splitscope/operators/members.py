@@ -11,7 +11,7 @@ Every analysis starts from the same two building blocks:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest experiment_groups table that is broadcast; the table lists the arms
@@ -49,14 +49,18 @@ def members(assignments: DataFrame, users: DataFrame, groups: DataFrame,
     """Distinct (experiment_name, user_id, group_id) with group_name.
 
     Only assignments whose user exists in ``users`` and whose group exists in
-    ``groups`` count. ``user_columns`` are carried over from ``users``. The
-    users join shuffles on user_id; the de-duplication reuses that partitioning.
+    ``groups`` count. ``user_columns`` (attributes of the user, unique by
+    user_id) are carried over from ``users``. The users join shuffles on
+    user_id; the de-duplication reuses that partitioning.
     """
     user_side = users.select("user_id", *user_columns).where(F.col("user_id").isNotNull())
     joined = (valid_assignments(assignments)
               .join(group_names(groups), "group_id")
               .join(user_side, "user_id"))
-    return joined.dropDuplicates(["user_id", "experiment_name", "group_id"])
+    # group_name depends on group_id and the user columns on user_id (both keys), so a
+    # distinct over all columns is the (experiment, user, group) de-duplication; it is a
+    # keys-only hash aggregate that reuses the join's user_id partitioning.
+    return joined.select("experiment_name", "user_id", "group_id", "group_name", *user_columns).distinct()
 
 
 def named_members(assignments: DataFrame, users: DataFrame, groups: DataFrame,
@@ -65,9 +69,8 @@ def named_members(assignments: DataFrame, users: DataFrame, groups: DataFrame,
     user_side = users.select("user_id", *user_columns).where(F.col("user_id").isNotNull())
     joined = (valid_assignments(assignments)
               .join(group_names(groups), "group_id")
-              .join(user_side, "user_id")
-              .drop("group_id"))
-    return joined.dropDuplicates(["user_id", "experiment_name", "group_name"])
+              .join(user_side, "user_id"))
+    return joined.select("experiment_name", "user_id", "group_name", *user_columns).distinct()
 
 
 def distinct_transactions(transactions: DataFrame, *columns: str) -> DataFrame:
@@ -101,7 +104,3 @@ def stage_flags(events: DataFrame, stages: dict[str, str]) -> DataFrame:
     return (events.where(F.col("user_id").isNotNull())
             .select("user_id", "event_type")
             .groupBy("user_id").agg(*aggs))
-
-
-def is_group(name: str) -> Column:
-    return F.col("group_name") == F.lit(name)

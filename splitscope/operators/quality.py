@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitscope.functions.stats import null_double
-from splitscope.functions.stats import r2
+from splitscope.functions.stats import null_double, r2
 from splitscope.operators.experiment import CONTROL, TREATMENT
 from splitscope.operators.ranking import exact_quantiles
 

@@ -3,13 +3,14 @@
 ``full_report`` writes every result table of an experiment analysis together;
 ``notebook_analysis_run`` returns the analyst's run as one long table of
 cards. Both persist the shared intermediate tables (user metrics, cohort
-cells, funnel) so that the many results built from them scan the stored
-tables once.
+cells, funnel) while their results are computed, so that the many results
+built from them scan the stored tables once, and release them afterwards.
 """
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from splitscope.operators import experiment as ex
 from splitscope.operators import funnel as fu
 from splitscope.operators import quality as qu
 from splitscope.operators import segments as sg
-from splitscope.session import work_path
+from splitscope.session import reliable_checkpoint, work_path
 from splitscope.sources import sinks
 from splitscope.sources.tables import ShopTables
 
@@ -68,7 +69,7 @@ def report_tables(metrics: DataFrame, cells: DataFrame, funnel: DataFrame,
 
 
 def full_report(spark: SparkSession, base: str, target: str | None = None,
-                segment: str = "device_type") -> DataFrame:
+                segment: str = "device_type", parallel_writes: int = 4) -> DataFrame:
     """Write all report tables as Parquet under ``target`` and return a manifest.
 
     Manifest columns: table_name, rows, path - one row per written table, counted
@@ -77,17 +78,22 @@ def full_report(spark: SparkSession, base: str, target: str | None = None,
     t = ShopTables(spark, base)
     metrics, cells, funnel = _shared(t)
     target = target or work_path(spark, "full_report")
-    manifest = None
+    tables = report_tables(metrics, cells, funnel, segment)
+    paths = {name: os.path.join(target, name) for name in tables}
     try:
-        for name, df in report_tables(metrics, cells, funnel, segment).items():
-            path = os.path.join(target, name)
-            sinks.overwrite_table(df, path)
-            part = spark.read.parquet(path).agg(F.count("*").alias("rows")).select(
-                F.lit(name).alias("table_name"), "rows", F.lit(path).alias("path"))
-            manifest = part if manifest is None else manifest.unionByName(part)
+        # The tables are independent Spark jobs over the persisted inputs; a few
+        # run at once so small result jobs do not wait on each other.
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            for done in [pool.submit(sinks.overwrite_table, df, paths[name]) for name, df in tables.items()]:
+                done.result()
     finally:
         for df in (metrics, cells, funnel):
             df.unpersist()
+    manifest = None
+    for name, path in paths.items():
+        part = spark.read.parquet(path).agg(F.count("*").alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows", F.lit(path).alias("path"))
+        manifest = part if manifest is None else manifest.unionByName(part)
     return manifest
 
 
@@ -109,8 +115,10 @@ def notebook_analysis_run(spark: SparkSession, base: str) -> DataFrame:
     recommendation. Numeric cards fill ``value``; every card has ``text``.
     """
     t = ShopTables(spark, base)
-    metrics = ex.user_metrics(t.users, t.assignments, t.groups, t.transactions)
-    cells = co.cohort_cells(co.cohort_members(t.users, t.assignments, t.groups), t.transactions)
+    metrics = ex.user_metrics(t.users, t.assignments, t.groups, t.transactions) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    cells = co.cohort_cells(co.cohort_members(t.users, t.assignments, t.groups), t.transactions) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     report = ex.experiment_report(metrics)
     z = ex.conversion_ztest(metrics)
     w = ex.revenue_welch_test(metrics)
@@ -158,4 +166,9 @@ def notebook_analysis_run(spark: SparkSession, base: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    # The cards are a few dozen rows per experiment: materialise them once, then
+    # release the shared inputs.
+    out = reliable_checkpoint(out)
+    metrics.unpersist()
+    cells.unpersist()
     return out
