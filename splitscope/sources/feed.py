@@ -65,7 +65,8 @@ def read_order_feed(spark: SparkSession, path: str, fmt: str = "parquet",
     """
     reader = spark.read.schema(SCHEMAS["order_feed"])
     if fmt == "csv":
-        reader = reader.option("header", "true").option("mode", "PERMISSIVE")
+        reader = (reader.option("header", "true").option("mode", "PERMISSIVE")
+                  .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return split_feed(reader.format(fmt).load(path))

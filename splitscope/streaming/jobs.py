@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from splitscope.operators import experiment as ex
 from splitscope.operators.funnel import STAGES, funnel_members
 from splitscope.operators.members import members, named_members
-from splitscope.session import work_path
+from splitscope.session import reliable_checkpoint, work_path
 from splitscope.sources.tables import SCHEMAS, ShopTables
 
 
@@ -113,9 +113,10 @@ def live_conversion_ztest(transactions: DataFrame, metric_members: DataFrame, ta
     counts = converted.join(metric_members, "user_id").groupBy("experiment_name").agg(
         F.count_if(F.col("group_name") == ex.CONTROL).alias("x_c"),
         F.count_if(F.col("group_name") == ex.TREATMENT).alias("x_t"))
-    sizes = metric_members.groupBy("experiment_name").agg(
+    # Arm sizes come from the static members: one row per experiment, computed once.
+    sizes = reliable_checkpoint(metric_members.groupBy("experiment_name").agg(
         F.count_if(F.col("group_name") == ex.CONTROL).alias("n_c"),
-        F.count_if(F.col("group_name") == ex.TREATMENT).alias("n_t"))
+        F.count_if(F.col("group_name") == ex.TREATMENT).alias("n_t")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Run the whole micro-batch (every state partition commits) before the join.
@@ -194,8 +195,10 @@ def streaming_funnel(spark: SparkSession, base: str, target: str | None = None,
     t = ShopTables(spark, base)
     target = target or work_path(spark, "live_funnel")
     checkpoint = checkpoint or work_path(spark, "live_funnel_checkpoint")
-    live_funnel(stream_table(spark, base, "site_events"), funnel_members(t.users, t.assignments, t.groups),
-                target, checkpoint)
+    # Members do not change while the stream runs: materialise them once instead of
+    # rebuilding them from the stored tables in every micro-batch.
+    fmembers = reliable_checkpoint(funnel_members(t.users, t.assignments, t.groups))
+    live_funnel(stream_table(spark, base, "site_events"), fmembers, target, checkpoint)
     return spark.read.parquet(target).select("experiment_name", "group_name", *STAGES)
 
 
@@ -205,7 +208,8 @@ def streaming_conversion_ztest(spark: SparkSession, base: str, target: str | Non
     t = ShopTables(spark, base)
     target = target or work_path(spark, "live_ztest")
     checkpoint = checkpoint or work_path(spark, "live_ztest_checkpoint")
-    metric_members = members(t.assignments, t.users, t.groups).select("experiment_name", "user_id", "group_name")
+    metric_members = reliable_checkpoint(
+        members(t.assignments, t.users, t.groups).select("experiment_name", "user_id", "group_name"))
     live_conversion_ztest(stream_table(spark, base, "shop_transactions"), metric_members, target, checkpoint)
     return spark.read.parquet(target)
 
@@ -216,7 +220,8 @@ def streaming_daily_metrics(spark: SparkSession, base: str, target: str | None =
     t = ShopTables(spark, base)
     target = target or work_path(spark, "live_daily")
     checkpoint = checkpoint or work_path(spark, "live_daily_checkpoint")
-    nmembers = named_members(t.assignments, t.users, t.groups).select("experiment_name", "user_id", "group_name")
+    nmembers = reliable_checkpoint(
+        named_members(t.assignments, t.users, t.groups).select("experiment_name", "user_id", "group_name"))
     live_daily_metrics(stream_table(spark, base, "shop_transactions"), nmembers, target, checkpoint)
     daily = spark.read.parquet(os.path.join(target, "daily"))
     return daily.select("experiment_name", "group_name", F.col("day").cast("date").alias("day"),
