@@ -66,7 +66,10 @@ def missing_values(metrics: DataFrame, columns: list[str] | None = None) -> Data
 
 def _revenue(metrics: DataFrame) -> DataFrame:
     return metrics.where(F.col("total_revenue").isNotNull()).select(
-        "experiment_name", F.col("total_revenue").cast("double").alias("revenue"))
+        "experiment_name", "user_id", "group_id", F.col("total_revenue").cast("double").alias("revenue"))
+
+
+_MEMBER_KEY = ["user_id", "group_id"]
 
 
 def revenue_outliers(metrics: DataFrame) -> DataFrame:
@@ -76,7 +79,8 @@ def revenue_outliers(metrics: DataFrame) -> DataFrame:
     experiment's values are held in one task.
     """
     rev = _revenue(metrics)
-    q = exact_quantiles(rev, ["experiment_name"], "revenue", {"q1": 0.25, "q3": 0.75, "p99": 0.99})
+    q = exact_quantiles(rev, ["experiment_name"], "revenue", {"q1": 0.25, "q3": 0.75, "p99": 0.99},
+                        tiebreak_cols=_MEMBER_KEY)
     fences = q.select("experiment_name", "n", "q1", "q3", "p99",
                       (F.col("q1") - (F.col("q3") - F.col("q1")) * 1.5).alias("_low"),
                       (F.col("q3") + (F.col("q3") - F.col("q1")) * 1.5).alias("_high"))
@@ -93,7 +97,8 @@ def revenue_outliers(metrics: DataFrame) -> DataFrame:
 def revenue_distribution(metrics: DataFrame) -> DataFrame:
     """Mean, exact median, sample deviation and bias-corrected skewness of buyers' revenue."""
     rev = _revenue(metrics)
-    med = exact_quantiles(rev, ["experiment_name"], "revenue", {"median": 0.5}).drop("n")
+    med = exact_quantiles(rev, ["experiment_name"], "revenue", {"median": 0.5},
+                          tiebreak_cols=_MEMBER_KEY).drop("n")
     mom = rev.groupBy("experiment_name").agg(
         F.count("*").alias("n"), F.avg("revenue").alias("mean"),
         F.stddev_samp("revenue").alias("std"), F.skewness("revenue").alias("_g1"),

@@ -86,7 +86,8 @@ def ordered_positions(df: DataFrame, partition_cols: Sequence[str], order_cols:
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    levels: dict[str, float], slices: int | None = None) -> DataFrame:
+                    levels: dict[str, float], tiebreak_cols: Sequence[str] | None = None,
+                    slices: int | None = None) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value_col`` per group.
 
     For n non-NULL values and level q, take position h = (n - 1) q from 0 and
@@ -94,9 +95,16 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     with ``ordered_positions``; only the two needed positions per level are
     joined back, so no group's values are held in memory at once. Output: one
     row per group with a column per entry of ``levels`` and ``n``.
+
+    Equal values are ordered by ``tiebreak_cols`` (a unique key of the rows,
+    or a generated row id when omitted), so a value shared by a large share of
+    the rows is spread over several range slices instead of filling one.
     """
     gcols = list(group_cols)
-    vals = df.where(F.col(value_col).isNotNull()).select(*gcols, F.col(value_col).cast("double").alias("_v"))
+    ties = [F.col(c) for c in tiebreak_cols] if tiebreak_cols else [F.monotonically_increasing_id()]
+    vals = df.where(F.col(value_col).isNotNull()).select(
+        *gcols, F.col(value_col).cast("double").alias("_v"),
+        *[t.alias(f"_tie_{i}") for i, t in enumerate(ties)])
     counts = vals.groupBy(*gcols).agg(F.count("*").alias("n"))
     level_rows = F.explode(F.array(*[F.struct(F.lit(name).alias("_level"), F.lit(float(q)).alias("_q"))
                                      for name, q in levels.items()]))
@@ -108,7 +116,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                            (h - F.floor(h)).alias("_frac"))
     needed = wanted.select(*gcols, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("position"))
     needed = needed.distinct()
-    ranked = ordered_positions(vals, gcols, ["_v"], slices=slices)
+    ranked = ordered_positions(vals, gcols, ["_v", *[f"_tie_{i}" for i in range(len(ties))]], slices=slices)
     # needed has at most 2 rows per group and level.
     picked = _null_safe_join(ranked, F.broadcast(needed), [*gcols, "position"])
     lo = picked.select(*gcols, F.col("position").alias("_lo"), F.col("_v").alias("_v_lo"))

@@ -20,7 +20,9 @@ def top_segments(metrics: DataFrame, top_n: int = 10, column: str = "country") -
         .agg(F.count("*").alias("_n"))
     rank = F.row_number().over(Window.partitionBy("experiment_name").orderBy(F.desc("_n"), F.asc(column)))
     kept = counts.withColumn("_rank", rank).where(F.col("_rank") <= top_n).select("experiment_name", column)
-    return metrics.join(kept, ["experiment_name", column], "left_semi").select(*metrics.columns)
+    # kept has at most top_n rows per experiment; broadcasting it keeps a dominant
+    # country from sending a large share of the rows to one join task.
+    return metrics.join(F.broadcast(kept), ["experiment_name", column], "left_semi").select(*metrics.columns)
 
 
 def segment_metrics(metrics: DataFrame, segment: str = "device_type", top_n: int = 10) -> DataFrame:

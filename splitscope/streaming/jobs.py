@@ -138,9 +138,9 @@ def live_daily_metrics(transactions: DataFrame, nmembers: DataFrame, target: str
 
     Rows arriving more than ``max_delay_days`` after their transaction_date are
     left out; others land on their own day. Copies are dropped with state kept
-    only within the watermark. Member transactions are stored under
-    ``target/_facts`` partitioned by (month, batch); a replayed batch overwrites
-    its own partitions. The months a batch touches are then recomputed from the
+    only within the watermark. Per (member, day) order counts and revenue of
+    each batch are stored under ``target/_facts`` partitioned by (month, batch);
+    a replayed batch overwrites its own partitions. The months a batch touches are then recomputed from the
     facts and their partitions of ``target/daily`` replaced, so a late row
     updates its own (earlier) day.
     """
@@ -154,12 +154,17 @@ def live_daily_metrics(transactions: DataFrame, nmembers: DataFrame, target: str
     deduped = (on_time.withColumn("_event_time", F.col("transaction_date").cast("timestamp"))
                .withWatermark("_event_time", f"{max_delay_days} days")
                .dropDuplicatesWithinWatermark(["transaction_id"]))
-    rows = deduped.where(F.col("user_id").isNotNull()).join(nmembers, "user_id").select(
-        "experiment_name", "group_name", F.to_date("transaction_date").alias("day"),
-        F.trunc("transaction_date", "month").alias("month"), "transaction_id", "user_id", "total_amount")
+    rows = deduped.where(F.col("user_id").isNotNull()).select(
+        "user_id", F.to_date("transaction_date").alias("day"),
+        F.trunc("transaction_date", "month").alias("month"), "transaction_id", "total_amount")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.withColumn("batch_id", F.lit(batch_id)).persist()
+        # Each transaction arrives here once (de-duplicated in state), so per-user daily
+        # counts and sums add up exactly across batches. Rolling up per (user, day)
+        # before joining members keeps a heavy buyer to one row per day.
+        per_user_day = batch.groupBy("user_id", "month", "day").agg(
+            F.count("*").alias("orders"), F.sum("total_amount").alias("revenue"))
+        staged = per_user_day.join(nmembers, "user_id").withColumn("batch_id", F.lit(batch_id)).persist()
         # Months touched by one batch: bounded by the batch's time span plus the allowed delay.
         months = [r["month"] for r in staged.select("month").distinct().collect()]
         if months:
@@ -167,9 +172,9 @@ def live_daily_metrics(transactions: DataFrame, nmembers: DataFrame, target: str
              .partitionBy("month", "batch_id").parquet(facts_path))
             facts = batch.sparkSession.read.parquet(facts_path).where(F.col("month").isin(months))
             daily = facts.groupBy("experiment_name", "group_name", "month", "day").agg(
-                F.count_distinct("transaction_id").alias("orders"),
+                F.sum("orders").cast("long").alias("orders"),
                 F.count_distinct("user_id").alias("buyers"),
-                F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)").alias("revenue"))
+                F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(20,2)").alias("revenue"))
             (daily.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("month").parquet(daily_path))
         staged.unpersist()
