@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 # Largest experiment_groups table that is broadcast; the table lists the arms
 # an experiment can use and does not grow with the data.
 GROUPS_BROADCAST_MAX_ROWS = 10_000
+# Largest computed lookup (offsets, fences, kept segments) that is broadcast.
+LOOKUP_BROADCAST_MAX_ROWS = 1_000_000
+
+
+_SMALL_TABLES: dict[tuple, bool] = {}
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
@@ -24,11 +29,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
     The check is one small job over ``df``; above the bound the DataFrame is
     returned unchanged and Spark plans a shuffle join (AQE may still convert it
-    at run time from measured sizes).
+    at run time from measured sizes). For file-backed tables the answer is
+    remembered per set of input files, so repeated use in one session checks once.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    files = tuple(sorted(df.inputFiles()))
+    key = (files, max_rows) if files else None
+    small = _SMALL_TABLES.get(key) if key else None
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if key:
+            _SMALL_TABLES[key] = small
+    return F.broadcast(df) if small else df
 
 
 def group_names(groups: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from splitscope.functions.stats import null_double, r2
 from splitscope.operators.experiment import CONTROL, TREATMENT
+from splitscope.operators.members import LOOKUP_BROADCAST_MAX_ROWS, bounded_broadcast
 from splitscope.operators.ranking import exact_quantiles
 
 # Columns of the user table examined for missing values, in report order.
@@ -85,7 +86,7 @@ def revenue_outliers(metrics: DataFrame) -> DataFrame:
                       (F.col("q1") - (F.col("q3") - F.col("q1")) * 1.5).alias("_low"),
                       (F.col("q3") + (F.col("q3") - F.col("q1")) * 1.5).alias("_high"))
     # fences has one row per experiment.
-    counted = rev.join(F.broadcast(fences), "experiment_name").groupBy(
+    counted = rev.join(bounded_broadcast(fences, LOOKUP_BROADCAST_MAX_ROWS), "experiment_name").groupBy(
         "experiment_name", "n", "q1", "q3", "p99").agg(
         F.count_if((F.col("revenue") < F.col("_low")) | (F.col("revenue") > F.col("_high"))).alias("outlier_count"),
         F.max("revenue").alias("max_value"))

@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from splitscope.operators.members import LOOKUP_BROADCAST_MAX_ROWS, bounded_broadcast
 from splitscope.session import reliable_checkpoint
 
 
@@ -47,8 +48,9 @@ def ordered_positions(df: DataFrame, partition_cols: Sequence[str], order_cols:
     Rows are ordered by ``order_cols`` ascending (NULLs first); ties keep an
     arbitrary but consistent order. ``sums`` maps an input column to an output
     column holding its running total up to and including the row. The offsets
-    table broadcast back has at most ``slices + number of partition keys`` rows,
-    so ``partition_cols`` should have few distinct values (experiments, arms).
+    table has at most ``slices + number of partition keys`` rows and is broadcast
+    after a row-count check (a shuffle join above the bound), so
+    ``partition_cols`` should have few distinct values (experiments, arms).
     """
     sums = dict(sums or {})
     pcols = list(partition_cols)
@@ -75,7 +77,7 @@ def ordered_positions(df: DataFrame, partition_cols: Sequence[str], order_cols:
     for i, c in enumerate(sums):
         numbered = numbered.withColumn(f"_run_{i}", F.sum(F.col(c)).over(running))
 
-    joined = _null_safe_join(numbered, F.broadcast(seg), ["_slice", *pcols])
+    joined = _null_safe_join(numbered, bounded_broadcast(seg, LOOKUP_BROADCAST_MAX_ROWS), ["_slice", *pcols])
     out = joined.withColumn(position_col,
                             (F.col("_cnt_before") + F.col("_local") + F.lit(start - 1)).cast("long"))
     for i, (c, target) in enumerate(sums.items()):
@@ -118,7 +120,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     needed = needed.distinct()
     ranked = ordered_positions(vals, gcols, ["_v", *[f"_tie_{i}" for i in range(len(ties))]], slices=slices)
     # needed has at most 2 rows per group and level.
-    picked = _null_safe_join(ranked, F.broadcast(needed), [*gcols, "position"])
+    picked = _null_safe_join(ranked, bounded_broadcast(needed, LOOKUP_BROADCAST_MAX_ROWS), [*gcols, "position"])
     lo = picked.select(*gcols, F.col("position").alias("_lo"), F.col("_v").alias("_v_lo"))
     hi = picked.select(*gcols, F.col("position").alias("_hi"), F.col("_v").alias("_v_hi"))
     result = _null_safe_join(_null_safe_join(wanted, lo, [*gcols, "_lo"]), hi, [*gcols, "_hi"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitscope.operators.experiment import CONTROL, TREATMENT
+from splitscope.operators.members import LOOKUP_BROADCAST_MAX_ROWS, bounded_broadcast
 
 SEGMENT_COLUMNS = ("device_type", "country")
 
@@ -22,7 +23,8 @@ def top_segments(metrics: DataFrame, top_n: int = 10, column: str = "country") -
     kept = counts.withColumn("_rank", rank).where(F.col("_rank") <= top_n).select("experiment_name", column)
     # kept has at most top_n rows per experiment; broadcasting it keeps a dominant
     # country from sending a large share of the rows to one join task.
-    return metrics.join(F.broadcast(kept), ["experiment_name", column], "left_semi").select(*metrics.columns)
+    kept = bounded_broadcast(kept, LOOKUP_BROADCAST_MAX_ROWS)
+    return metrics.join(kept, ["experiment_name", column], "left_semi").select(*metrics.columns)
 
 
 def segment_metrics(metrics: DataFrame, segment: str = "device_type", top_n: int = 10) -> DataFrame:
