@@ -7,6 +7,7 @@ written to a fresh folder under the shared folder and then audited.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,7 +133,8 @@ def build_feed_tables(feed: DataFrame, experiment_name: str = "exp_a", offset_da
             "products": products, "shop_transactions": transactions, "site_events": events}
 
 
-def feed_full_load(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+def feed_full_load(spark: SparkSession, base: str, target: str | None = None,
+                   parallel_writes: int = 4) -> DataFrame:
     """Full refresh from the order feed: write every derived table, then audit constraints.
 
     Tables are written (overwrite) under ``target`` (a fresh folder under the
@@ -143,9 +145,13 @@ def feed_full_load(spark: SparkSession, base: str, target: str | None = None) ->
     loaded, quarantine = read_order_feed(spark, table_path(base, "order_feed"))
     target = target or work_path(spark, "feed_load")
     tables = build_feed_tables(loaded)
-    for name, df in tables.items():
-        sinks.overwrite_table(df, os.path.join(target, f"{name}.parquet"))
-    sinks.overwrite_table(quarantine, os.path.join(target, "feed_quarantine.parquet"))
+    outputs = dict(tables, feed_quarantine=quarantine)
+    # The tables are independent writes; a few run at once.
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        pending = [pool.submit(sinks.overwrite_table, df, os.path.join(target, f"{name}.parquet"))
+                   for name, df in outputs.items()]
+        for done in pending:
+            done.result()
     stored = ShopTables(spark, target)
     written = {name: stored.read(name) for name in tables}
     audit = qu.constraint_audit(written)
