@@ -119,6 +119,16 @@ def cohort_cells(cmembers: DataFrame, transactions: DataFrame) -> DataFrame:
         F.sum("revenue").over(running).cast("decimal(20,2)").alias("cumulative_revenue"))
 
 
+def cohort_retention(cells: DataFrame) -> DataFrame:
+    """Retention view of the cells: active buyers, cohort size and retention rate."""
+    return cells.select(*CELL_KEYS, "active_users", "cohort_size", "retention_rate")
+
+
+def cohort_revenue(cells: DataFrame) -> DataFrame:
+    """Revenue view of the cells: revenue, active buyers, ARPU and cumulative revenue."""
+    return cells.select(*CELL_KEYS, "revenue", "active_users", "arpu", "cumulative_revenue")
+
+
 def approx_cohort_cells(cmembers: DataFrame, transactions: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Cohort retention cells with HyperLogLog distinct counts of buyers and members.
 
@@ -232,7 +242,7 @@ def cohort_coverage(rows: DataFrame, cells: DataFrame) -> DataFrame:
 
 __all__ = [
     "cohort_rows", "cohort_user_summary", "cohort_members", "cohort_sizes", "monthly_user_revenue",
-    "cohort_cells", "approx_cohort_cells", "cohort_ltv", "retention_matrix",
+    "cohort_cells", "cohort_retention", "cohort_revenue", "approx_cohort_cells", "cohort_ltv", "retention_matrix",
     "retention_lift_by_period", "arpu_lift_by_period", "retention_curve", "cumulative_revenue_curve",
     "cell_stats", "overall_retention_lift", "cohort_coverage",
 ]

@@ -170,12 +170,16 @@ def _baseline(mom: DataFrame) -> Column:
     return F.when(F.col("n_c") == 0, null_double()).otherwise(F.col("x_c") / F.col("n_c"))
 
 
-def required_sample_size_table(metrics: DataFrame, mde: float = 0.02) -> DataFrame:
-    """Users needed per group to detect an absolute change ``mde`` from the control baseline."""
+def required_sample_size_table(metrics: DataFrame, mde: float = 0.02,
+                               by: Sequence[str] = ("experiment_name",)) -> DataFrame:
+    """Users needed per group to detect an absolute change ``mde`` from the control baseline.
+
+    ``by`` may add a segment column to size each segment from its own baseline.
+    """
     if not mde > 0:
         raise ValueError("mde must be above 0")
-    mom = group_moments(metrics)
-    return mom.select("experiment_name", _baseline(mom).alias("baseline_rate"),
+    mom = group_moments(metrics, by)
+    return mom.select(*by, _baseline(mom).alias("baseline_rate"),
                       F.lit(float(mde)).alias("mde"),
                       required_sample_size(_baseline(mom), float(mde)).alias("required_sample_size"))
 
@@ -200,14 +204,13 @@ def mde_for_sample_size(metrics: DataFrame) -> DataFrame:
 
 
 def power_curve(metrics: DataFrame, effect_sizes: Sequence[float] = (0.01, 0.02, 0.05),
-                target: float = 0.8) -> DataFrame:
-    """Power at each effect size for each experiment's smaller arm size."""
-    mom = group_moments(metrics)
+                target: float = 0.8, by: Sequence[str] = ("experiment_name",)) -> DataFrame:
+    """Power at each effect size for each experiment's (or segment's) smaller arm size."""
+    mom = group_moments(metrics, by)
     effects = F.explode(F.array(*[F.lit(float(e)) for e in effect_sizes]))
-    rows = mom.select("experiment_name", F.least("n_c", "n_t").alias("sample_size"),
-                      effects.alias("effect_size"))
+    rows = mom.select(*by, F.least("n_c", "n_t").alias("sample_size"), effects.alias("effect_size"))
     power = power_at(F.col("effect_size"), F.col("sample_size"))
-    return rows.select("experiment_name", "effect_size", "sample_size", power.alias("power"),
+    return rows.select(*by, "effect_size", "sample_size", power.alias("power"),
                        (power >= F.lit(target)).alias("meets_target"))
 
 

@@ -17,6 +17,16 @@ def cohort_report(spark: SparkSession, base: str) -> DataFrame:
     return cells_of(ShopTables(spark, base))
 
 
+def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Active buyers, cohort size and retention rate per cohort cell."""
+    return co.cohort_retention(cohort_report(spark, base))
+
+
+def cohort_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue, active buyers, ARPU and cumulative revenue per cohort cell."""
+    return co.cohort_revenue(cohort_report(spark, base))
+
+
 def cohort_rows(spark: SparkSession, base: str) -> DataFrame:
     """Experiment members with each transaction, cohort month and transaction month."""
     t = ShopTables(spark, base)

@@ -466,6 +466,14 @@ COHORT_SIZES_SQL = f"WITH {_MEMBERS}{_CELLS} SELECT * FROM sizes"
 
 COHORT_REPORT_SQL = f"WITH {_MEMBERS}{_CELLS} SELECT * FROM cells"
 
+COHORT_RETENTION_SQL = f"""WITH {_MEMBERS}{_CELLS}
+SELECT experiment_name, cohort_month, group_name, period_number, active_users, cohort_size, retention_rate
+FROM cells"""
+
+COHORT_REVENUE_SQL = f"""WITH {_MEMBERS}{_CELLS}
+SELECT experiment_name, cohort_month, group_name, period_number, revenue, active_users, arpu, cumulative_revenue
+FROM cells"""
+
 COHORT_LTV_SQL = f"""WITH {_MEMBERS}{_CELLS}
 SELECT experiment_name, cohort_month, group_name, max(cumulative_revenue) AS cumulative_revenue,
        max(cohort_size) AS cohort_size, {_r2('max(cumulative_revenue)::DOUBLE / max(cohort_size)')} AS ltv
@@ -751,6 +759,8 @@ def reference_sql() -> dict[str, str]:
         "cohort_user_summary": COHORT_USER_SUMMARY_SQL,
         "cohort_sizes": COHORT_SIZES_SQL,
         "cohort_report": COHORT_REPORT_SQL,
+        "cohort_retention": COHORT_RETENTION_SQL,
+        "cohort_revenue": COHORT_REVENUE_SQL,
         "cohort_ltv": COHORT_LTV_SQL,
         "retention_matrix": RETENTION_MATRIX_SQL,
         "retention_lift_by_period": RETENTION_LIFT_BY_PERIOD_SQL,
