@@ -121,9 +121,13 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     ranked = ordered_positions(vals, gcols, ["_v", *[f"_tie_{i}" for i in range(len(ties))]], slices=slices)
     # needed has at most 2 rows per group and level.
     picked = _null_safe_join(ranked, bounded_broadcast(needed, LOOKUP_BROADCAST_MAX_ROWS), [*gcols, "position"])
-    lo = picked.select(*gcols, F.col("position").alias("_lo"), F.col("_v").alias("_v_lo"))
-    hi = picked.select(*gcols, F.col("position").alias("_hi"), F.col("_v").alias("_v_hi"))
-    result = _null_safe_join(_null_safe_join(wanted, lo, [*gcols, "_lo"]), hi, [*gcols, "_hi"])
+    # One pass over the ranked rows: the picked values of a group form a map of at
+    # most two entries per level, from which both neighbours are read.
+    by_position = picked.groupBy(*gcols).agg(
+        F.map_from_entries(F.collect_list(F.struct("position", "_v"))).alias("_at"))
+    result = _null_safe_join(wanted, by_position, gcols).select(
+        *gcols, "n", "_level", "_frac", F.element_at("_at", F.col("_lo")).alias("_v_lo"),
+        F.element_at("_at", F.col("_hi")).alias("_v_hi"))
     value = F.col("_v_lo") + (F.col("_v_hi") - F.col("_v_lo")) * F.col("_frac")
     pivot = result.groupBy(*gcols, "n").agg(
         *[F.max(F.when(F.col("_level") == F.lit(name), value)).alias(name) for name in levels])
