@@ -68,14 +68,14 @@ def ingest_events(events: DataFrame, target: str, checkpoint: str) -> None:
     _ensure_table(spark, target, schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["event_id"])
+        fresh = batch.dropDuplicates(["event_id"]).persist()
         bounds = fresh.agg(F.min("event_id").alias("lo"), F.max("event_id").alias("hi")).first()
-        if bounds is None or bounds["lo"] is None:
-            return
-        stored = (batch.sparkSession.read.schema(schema).parquet(target).select("event_id")
-                  .where(F.col("event_id").between(bounds["lo"], bounds["hi"])))
-        fresh.join(stored, "event_id", "left_anti").select(*schema.fieldNames()) \
-            .write.mode("append").parquet(target)
+        if bounds is not None and bounds["lo"] is not None:
+            stored = (batch.sparkSession.read.schema(schema).parquet(target).select("event_id")
+                      .where(F.col("event_id").between(bounds["lo"], bounds["hi"])))
+            fresh.join(stored, "event_id", "left_anti").select(*schema.fieldNames()) \
+                .write.mode("append").parquet(target)
+        fresh.unpersist()
 
     _run(events.writeStream.foreachBatch(write_batch), checkpoint)
 
@@ -140,9 +140,9 @@ def live_daily_metrics(transactions: DataFrame, nmembers: DataFrame, target: str
     left out; others land on their own day. Copies are dropped with state kept
     only within the watermark. Per (member, day) order counts and revenue of
     each batch are stored under ``target/_facts`` partitioned by (month, batch);
-    a replayed batch overwrites its own partitions. The months a batch touches are then recomputed from the
-    facts and their partitions of ``target/daily`` replaced, so a late row
-    updates its own (earlier) day.
+    a replayed batch overwrites its own partitions. The months a batch touches
+    are then recomputed from the facts and their partitions of ``target/daily``
+    replaced, so a late row updates its own (earlier) day.
     """
     spark = transactions.sparkSession
     facts_path = os.path.join(target, "_facts")
