@@ -9,9 +9,16 @@ from splitscope.plans import cohorts, decisions, experiments, funnels, loading,
 from splitscope.sources.feed import read_order_feed
 
 JOBS = [experiments.user_metrics, experiments.conversion_ztest, experiments.revenue_welch_test,
-        experiments.experiment_report, cohorts.cohort_report, cohorts.retention_matrix,
-        funnels.conversion_funnel, quality.segment_metrics, quality.constraint_audit,
-        decisions.test_results, loading.read_feed_csv, loading.first_seen]
+        experiments.experiment_report, experiments.sequential_test, experiments.power_curve,
+        experiments.segment_conversion_ztest, experiments.mde_for_sample_size,
+        cohorts.cohort_report, cohorts.cohort_rows, cohorts.cohort_user_summary, cohorts.retention_matrix,
+        cohorts.cohort_ltv, cohorts.retention_lift_by_period, cohorts.cohort_coverage,
+        cohorts.approx_cohort_retention, funnels.conversion_funnel, funnels.funnel_stages,
+        funnels.approx_funnel_distinct, quality.segment_metrics, quality.segment_lift, quality.top_segments,
+        quality.constraint_audit, quality.revenue_outliers, quality.revenue_distribution,
+        quality.missing_values, decisions.test_results, decisions.recommendations, decisions.scorecard,
+        decisions.revenue_impact, loading.read_feed_csv, loading.first_seen, loading.distinct_buyers,
+        loading.surrogate_keys, loading.assign_groups, loading.non_buyers]
 
 
 def _plan(df):
@@ -19,9 +26,10 @@ def _plan(df):
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
-def test_no_python_in_plan(spark, data_root, job):
+def test_plan_stays_on_the_jvm_without_pair_joins(spark, data_root, job):
     plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_scans_are_pruned(spark, data_root):
