@@ -17,7 +17,7 @@ from splitscope.operators import quality as qu
 from splitscope.session import work_path
 from splitscope.sources import sinks
 from splitscope.sources.feed import read_order_feed
-from splitscope.sources.tables import ShopTables, table_path
+from splitscope.sources.tables import SCHEMAS, ShopTables, table_path, write_partitioned
 
 
 def loaded_feed(spark: SparkSession, base: str) -> DataFrame:
@@ -162,3 +162,23 @@ def feed_full_load(spark: SparkSession, base: str, target: str | None = None,
             F.lit("*").alias("column_name"), "violations")
         counts = c if counts is None else counts.unionByName(c)
     return audit.unionByName(counts)
+
+
+def store_partitioned(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Copy the stored tables under ``target`` in the partitioned layout and return row counts.
+
+    The assignment table is partitioned by experiment, so an analysis of one
+    experiment prunes to its files; every job reads either layout.
+    """
+    target = target or work_path(spark, "partitioned_tables")
+    names = [n for n in SCHEMAS if n != "order_feed"]
+    source = ShopTables(spark, base)
+    for name in names:
+        write_partitioned(source.read(name), target, name)
+    stored = ShopTables(spark, target)
+    counts = None
+    for name in names:
+        part = stored.read(name).agg(F.count("*").alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows", F.lit(table_path(target, name)).alias("path"))
+        counts = part if counts is None else counts.unionByName(part)
+    return counts

@@ -81,9 +81,38 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+# Columns a table may be partitioned by on disk (see ``write_partitioned``): analyses of one
+# experiment then read only that experiment's files.
+PARTITION_COLUMNS: dict[str, tuple[str, ...]] = {"user_assignments": ("experiment_name",)}
+
+
+def _read_schema(name: str) -> T.StructType:
+    """The declared schema with partition columns last, as Spark expects them.
+
+    Columns are matched by name, so the same schema reads a flat table too.
+    """
+    schema = SCHEMAS[name]
+    parts = PARTITION_COLUMNS.get(name, ())
+    return T.StructType([f for f in schema.fields if f.name not in parts] + [schema[p] for p in parts])
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    """Read one stored table, flat or partitioned, with its declared schema and column order."""
+    df = spark.read.schema(_read_schema(name)).parquet(table_path(base, name))
+    return df.select(*SCHEMAS[name].fieldNames())
+
+
+def write_partitioned(df: DataFrame, base: str, name: str) -> None:
+    """Store a table under ``base`` in its partitioned layout (flat when it has none).
+
+    ``maxRecordsPerFile`` keeps a dominant partition value (one large
+    experiment) from producing one oversized file per task.
+    """
+    writer = df.select(*SCHEMAS[name].fieldNames()).write.mode("overwrite").option("maxRecordsPerFile", 5_000_000)
+    parts = PARTITION_COLUMNS.get(name, ())
+    if parts:
+        writer = writer.partitionBy(*parts)
+    writer.parquet(table_path(base, name))
 
 
 class ShopTables:
