@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitscope.functions.stats import (
-    CI_Z, Z_ALPHA_HALF, Z_POWER, detectable_effect, power_at, r2, required_sample_size,
+    CI_Z, Z_ALPHA_HALF, Z_POWER, detectable_effect, normal_quantile, power_at, r2, required_sample_size,
     null_double, safe_ratio, two_sided_normal_p, two_sided_t_p)
 from splitscope.operators.members import members, user_transaction_totals
 from splitscope.operators.ranking import ordered_positions
@@ -88,8 +88,20 @@ def group_moments(metrics: DataFrame, by: Sequence[str] = ("experiment_name",),
     ))
 
 
-def ztest_columns(n_c: Column, n_t: Column, x_c: Column, x_t: Column) -> dict[str, Column]:
-    """Pooled two-proportion z-test of treatment against control, as named columns."""
+def quantiles_for(alpha: float = 0.05, power: float = 0.8) -> tuple[float, float]:
+    """Normal quantiles at 1 - alpha/2 and at ``power``, folded into plans as literals."""
+    if not 0 < alpha < 1 or not 0 < power < 1:
+        raise ValueError("alpha and power must lie strictly between 0 and 1")
+    z_alpha = Z_ALPHA_HALF if alpha == 0.05 else normal_quantile(1 - alpha / 2)
+    z_power = Z_POWER if power == 0.8 else normal_quantile(power)
+    return z_alpha, z_power
+
+
+def ztest_columns(n_c: Column, n_t: Column, x_c: Column, x_t: Column, alpha: float = 0.05) -> dict[str, Column]:
+    """Pooled two-proportion z-test of treatment against control, as named columns.
+
+    Significance is p < ``alpha``; the interval keeps the 1.96 multiplier of a 95% interval.
+    """
     p_c = safe_ratio(x_c, n_c, 0.0)
     p_t = safe_ratio(x_t, n_t, 0.0)
     pooled = safe_ratio(x_c + x_t, n_c + n_t, 0.0)
@@ -107,23 +119,24 @@ def ztest_columns(n_c: Column, n_t: Column, x_c: Column, x_t: Column) -> dict[st
         "lift_percentage": lift,
         "z_statistic": z,
         "p_value": p_value,
-        "statistically_significant": p_value < F.lit(0.05),
+        "statistically_significant": p_value < F.lit(float(alpha)),
         "ci_lower": F.lit(100.0) * (diff - F.lit(CI_Z) * se),
         "ci_upper": F.lit(100.0) * (diff + F.lit(CI_Z) * se),
     }
 
 
-def conversion_ztest(metrics: DataFrame) -> DataFrame:
+def conversion_ztest(metrics: DataFrame, control: str = CONTROL, treatment: str = TREATMENT,
+                     alpha: float = 0.05) -> DataFrame:
     """Pooled two-proportion z-test of conversion per experiment, unrounded."""
-    mom = group_moments(metrics)
-    cols = ztest_columns(F.col("n_c"), F.col("n_t"), F.col("x_c"), F.col("x_t"))
+    mom = group_moments(metrics, control=control, treatment=treatment)
+    cols = ztest_columns(F.col("n_c"), F.col("n_t"), F.col("x_c"), F.col("x_t"), alpha)
     return mom.select("experiment_name", F.col("n_c").alias("control_users"),
                       F.col("n_t").alias("treatment_users"),
                       *[v.alias(k) for k, v in cols.items()])
 
 
 def welch_columns(n_c: Column, n_t: Column, m_c: Column, m_t: Column,
-                  v_c: Column, v_t: Column) -> dict[str, Column]:
+                  v_c: Column, v_t: Column, alpha: float = 0.05) -> dict[str, Column]:
     """Welch t-test, lift and Cohen's d on zero-filled revenue, as named columns."""
     small = (n_c < 2) | (n_t < 2)
     a = v_c / n_c.cast("double")
@@ -153,16 +166,17 @@ def welch_columns(n_c: Column, n_t: Column, m_c: Column, m_t: Column,
         "t_statistic": t,
         "df": df,
         "p_value": p_value,
-        "statistically_significant": p_value < F.lit(0.05),
+        "statistically_significant": p_value < F.lit(float(alpha)),
         "cohens_d": d,
     }
 
 
-def revenue_welch_test(metrics: DataFrame) -> DataFrame:
+def revenue_welch_test(metrics: DataFrame, control: str = CONTROL, treatment: str = TREATMENT,
+                       alpha: float = 0.05) -> DataFrame:
     """Welch t-test of revenue per user (non-buyers as 0) per experiment."""
-    mom = group_moments(metrics)
+    mom = group_moments(metrics, control=control, treatment=treatment)
     cols = welch_columns(F.col("n_c"), F.col("n_t"), F.col("m_c"), F.col("m_t"),
-                         F.col("v_c"), F.col("v_t"))
+                         F.col("v_c"), F.col("v_t"), alpha)
     return mom.select("experiment_name", *[v.alias(k) for k, v in cols.items()])
 
 
@@ -171,23 +185,29 @@ def _baseline(mom: DataFrame) -> Column:
 
 
 def required_sample_size_table(metrics: DataFrame, mde: float = 0.02,
-                               by: Sequence[str] = ("experiment_name",)) -> DataFrame:
+                               by: Sequence[str] = ("experiment_name",), alpha: float = 0.05,
+                               power: float = 0.8, control: str = CONTROL,
+                               treatment: str = TREATMENT) -> DataFrame:
     """Users needed per group to detect an absolute change ``mde`` from the control baseline.
 
     ``by`` may add a segment column to size each segment from its own baseline.
     """
     if not mde > 0:
         raise ValueError("mde must be above 0")
-    mom = group_moments(metrics, by)
+    z_alpha, z_power = quantiles_for(alpha, power)
+    mom = group_moments(metrics, by, control, treatment)
     return mom.select(*by, _baseline(mom).alias("baseline_rate"),
                       F.lit(float(mde)).alias("mde"),
-                      required_sample_size(_baseline(mom), float(mde)).alias("required_sample_size"))
+                      required_sample_size(_baseline(mom), float(mde), z_alpha, z_power)
+                      .alias("required_sample_size"))
 
 
-def sample_sufficiency(metrics: DataFrame, mde: float = 0.02) -> DataFrame:
+def sample_sufficiency(metrics: DataFrame, mde: float = 0.02, alpha: float = 0.05, power: float = 0.8,
+                       control: str = CONTROL, treatment: str = TREATMENT) -> DataFrame:
     """Whether both arms reach the required size for a ``mde`` absolute change."""
-    mom = group_moments(metrics)
-    req = required_sample_size(_baseline(mom), float(mde))
+    z_alpha, z_power = quantiles_for(alpha, power)
+    mom = group_moments(metrics, control=control, treatment=treatment)
+    req = required_sample_size(_baseline(mom), float(mde), z_alpha, z_power)
     return mom.select(
         "experiment_name", F.col("n_c").alias("control_users"), F.col("n_t").alias("treatment_users"),
         req.alias("required_sample_size"),
@@ -195,38 +215,44 @@ def sample_sufficiency(metrics: DataFrame, mde: float = 0.02) -> DataFrame:
          .otherwise((F.col("n_c") >= req) & (F.col("n_t") >= req)).alias("sufficient"))
 
 
-def mde_for_sample_size(metrics: DataFrame) -> DataFrame:
+def mde_for_sample_size(metrics: DataFrame, alpha: float = 0.05, power: float = 0.8,
+                        control: str = CONTROL, treatment: str = TREATMENT) -> DataFrame:
     """Smallest absolute conversion change detectable at the current smaller arm size."""
-    mom = group_moments(metrics)
+    z_alpha, z_power = quantiles_for(alpha, power)
+    mom = group_moments(metrics, control=control, treatment=treatment)
     n = F.least(F.col("n_c"), F.col("n_t"))
     return mom.select("experiment_name", n.alias("sample_size"), _baseline(mom).alias("baseline_rate"),
-                      detectable_effect(_baseline(mom), n).alias("mde"))
+                      detectable_effect(_baseline(mom), n, z_alpha, z_power).alias("mde"))
 
 
 def power_curve(metrics: DataFrame, effect_sizes: Sequence[float] = (0.01, 0.02, 0.05),
-                target: float = 0.8, by: Sequence[str] = ("experiment_name",)) -> DataFrame:
+                target: float = 0.8, by: Sequence[str] = ("experiment_name",), alpha: float = 0.05,
+                control: str = CONTROL, treatment: str = TREATMENT) -> DataFrame:
     """Power at each effect size for each experiment's (or segment's) smaller arm size."""
-    mom = group_moments(metrics, by)
+    z_alpha, _ = quantiles_for(alpha)
+    mom = group_moments(metrics, by, control, treatment)
     effects = F.explode(F.array(*[F.lit(float(e)) for e in effect_sizes]))
     rows = mom.select(*by, F.least("n_c", "n_t").alias("sample_size"), effects.alias("effect_size"))
-    power = power_at(F.col("effect_size"), F.col("sample_size"))
+    power = power_at(F.col("effect_size"), F.col("sample_size"), z_alpha)
     return rows.select(*by, "effect_size", "sample_size", power.alias("power"),
                        (power >= F.lit(target)).alias("meets_target"))
 
 
-def segment_conversion_ztest(metrics: DataFrame, segment: str = "device_type") -> DataFrame:
+def segment_conversion_ztest(metrics: DataFrame, segment: str = "device_type", control: str = CONTROL,
+                             treatment: str = TREATMENT, alpha: float = 0.05) -> DataFrame:
     """The pooled conversion z-test inside each segment that has both arms."""
     seg = metrics.where(F.col(segment).isNotNull()).withColumn("segment_value", F.col(segment).cast("string"))
-    mom = group_moments(seg, by=("experiment_name", "segment_value")).where(
+    mom = group_moments(seg, ("experiment_name", "segment_value"), control, treatment).where(
         (F.col("n_c") > 0) & (F.col("n_t") > 0))
-    cols = ztest_columns(F.col("n_c"), F.col("n_t"), F.col("x_c"), F.col("x_t"))
+    cols = ztest_columns(F.col("n_c"), F.col("n_t"), F.col("x_c"), F.col("x_t"), alpha)
     keep = ["control_conversion_rate", "treatment_conversion_rate", "lift_percentage",
             "z_statistic", "p_value", "statistically_significant"]
     return mom.select("experiment_name", "segment_value", F.col("n_c").alias("control_users"),
                       F.col("n_t").alias("treatment_users"), *[cols[k].alias(k) for k in keep])
 
 
-def sequential_test(metrics: DataFrame, check_interval: int = 100) -> DataFrame:
+def sequential_test(metrics: DataFrame, check_interval: int = 100, control: str = CONTROL,
+                    treatment: str = TREATMENT, alpha: float = 0.05) -> DataFrame:
     """The conversion z-test on the first n users of each arm at n = k, 2k, ...
 
     Each arm is ordered by (user_id, group_id). Positions and running conversion
@@ -237,31 +263,33 @@ def sequential_test(metrics: DataFrame, check_interval: int = 100) -> DataFrame:
     if check_interval <= 0:
         raise ValueError("check_interval must be above 0")
     k = int(check_interval)
-    arms = metrics.where(F.col("group_name").isin(CONTROL, TREATMENT)).select(
+    arms = metrics.where(F.col("group_name").isin(control, treatment)).select(
         "experiment_name", "group_name", "user_id", "group_id", "converted")
     ranked = ordered_positions(arms, ["experiment_name", "group_name"], ["user_id", "group_id"],
                                sums={"converted": "converted_so_far"})
     sizes = arms.groupBy("experiment_name").agg(
-        F.least(F.count_if(_arm(CONTROL)), F.count_if(_arm(TREATMENT))).alias("smaller_arm"))
+        F.least(F.count_if(_arm(control)), F.count_if(_arm(treatment))).alias("smaller_arm"))
     points = (ranked.where((F.col("position") % k) == 0)
               .join(sizes, "experiment_name")
               .where(F.col("position") < F.col("smaller_arm")))
     paired = points.groupBy("experiment_name", "position").agg(
-        F.max(F.when(_arm(CONTROL), F.col("converted_so_far"))).alias("x_c"),
-        F.max(F.when(_arm(TREATMENT), F.col("converted_so_far"))).alias("x_t"))
+        F.max(F.when(_arm(control), F.col("converted_so_far"))).alias("x_c"),
+        F.max(F.when(_arm(treatment), F.col("converted_so_far"))).alias("x_t"))
     n = F.col("position")
-    cols = ztest_columns(n, n, F.col("x_c"), F.col("x_t"))
+    cols = ztest_columns(n, n, F.col("x_c"), F.col("x_t"), alpha)
     return paired.select("experiment_name", F.col("position").cast("long").alias("sample_size"),
                          cols["p_value"].alias("p_value"), cols["lift_percentage"].alias("lift"),
                          cols["statistically_significant"].alias("significant"))
 
 
-def experiment_report(metrics: DataFrame, mde: float = 0.02) -> DataFrame:
+def experiment_report(metrics: DataFrame, mde: float = 0.02, control: str = CONTROL,
+                      treatment: str = TREATMENT, alpha: float = 0.05, power: float = 0.8) -> DataFrame:
     """Group sizes, rounded conversion rates, both tests and the sample-size warning per experiment."""
-    mom = group_moments(metrics)
-    z = ztest_columns(F.col("n_c"), F.col("n_t"), F.col("x_c"), F.col("x_t"))
-    w = welch_columns(F.col("n_c"), F.col("n_t"), F.col("m_c"), F.col("m_t"), F.col("v_c"), F.col("v_t"))
-    req = required_sample_size(_baseline(mom), float(mde))
+    z_alpha, z_power = quantiles_for(alpha, power)
+    mom = group_moments(metrics, control=control, treatment=treatment)
+    z = ztest_columns(F.col("n_c"), F.col("n_t"), F.col("x_c"), F.col("x_t"), alpha)
+    w = welch_columns(F.col("n_c"), F.col("n_t"), F.col("m_c"), F.col("m_t"), F.col("v_c"), F.col("v_t"), alpha)
+    req = required_sample_size(_baseline(mom), float(mde), z_alpha, z_power)
 
     def rate(n: str, x: str) -> Column:
         return F.when(F.col(n) == 0, null_double()).otherwise(r2(F.col(x) / F.col(n) * 100.0))
@@ -282,7 +310,7 @@ def experiment_report(metrics: DataFrame, mde: float = 0.02) -> DataFrame:
 
 __all__ = [
     "CONTROL", "TREATMENT", "Z_ALPHA_HALF", "Z_POWER", "user_metrics", "conversion_by_group",
-    "revenue_by_group", "group_moments", "ztest_columns", "conversion_ztest", "welch_columns",
+    "revenue_by_group", "group_moments", "quantiles_for", "ztest_columns", "conversion_ztest", "welch_columns",
     "revenue_welch_test", "required_sample_size_table", "sample_sufficiency", "mde_for_sample_size",
     "power_curve", "segment_conversion_ztest", "sequential_test", "experiment_report",
 ]

@@ -25,19 +25,22 @@ def funnel_members(users: DataFrame, assignments: DataFrame, groups: DataFrame)
     return named_members(assignments, users, groups).select("experiment_name", "user_id", "group_name")
 
 
-def conversion_funnel(fmembers: DataFrame, events: DataFrame) -> DataFrame:
+def conversion_funnel(fmembers: DataFrame, events: DataFrame, stages: dict[str, str] | None = None) -> DataFrame:
     """Distinct members with an event of each stage, per experiment and group name.
 
-    A group appears when at least one member has any event. Stage order and
-    sessions are ignored, so a later stage can exceed an earlier one.
+    ``stages`` maps output column -> exact event_type (default: the four shop
+    stages). A group appears when at least one member has any event. Stage
+    order and sessions are ignored, so a later stage can exceed an earlier one.
     """
-    flags = stage_flags(events, STAGES)
+    stages = stages or STAGES
+    flags = stage_flags(events, stages)
     joined = fmembers.join(flags, "user_id")
     return joined.groupBy("experiment_name", "group_name").agg(
-        *[F.sum(c).cast("long").alias(c) for c in STAGES])
+        *[F.sum(c).cast("long").alias(c) for c in stages])
 
 
-def approx_conversion_funnel(fmembers: DataFrame, events: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_conversion_funnel(fmembers: DataFrame, events: DataFrame, rsd: float = 0.02,
+                             stages: dict[str, str] | None = None) -> DataFrame:
     """The funnel with HyperLogLog distinct counts per stage (relative deviation ``rsd``).
 
     Events are cut to distinct (user, event_type) pairs map-side before the
@@ -48,7 +51,7 @@ def approx_conversion_funnel(fmembers: DataFrame, events: DataFrame, rsd: float
     joined = fmembers.join(pairs, "user_id")
     return joined.groupBy("experiment_name", "group_name").agg(
         *[F.approx_count_distinct(F.when(F.col("event_type") == t, F.col("user_id")), rsd).alias(c)
-          for c, t in STAGES.items()])
+          for c, t in (stages or STAGES).items()])
 
 
 def funnel_stages(funnel: DataFrame) -> DataFrame:

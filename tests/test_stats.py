@@ -105,3 +105,35 @@ def test_ztest_empty_arm(spark):
         .withColumn("total_revenue", F.lit(None).cast("decimal(20,2)"))
     r = ex.conversion_ztest(df).first()
     assert (r.treatment_users, r.z_statistic, r.p_value, r.statistically_significant) == (0, 0.0, 1.0, False)
+
+
+def _metrics(spark, labels=("control", "treatment")):
+    rows = [("e", labels[0], 1 if i < 30 else 0, 10.0 * (i % 7)) for i in range(100)] + \
+           [("e", labels[1], 1 if i < 42 else 0, 11.0 * (i % 5)) for i in range(100)]
+    return spark.createDataFrame(rows, "experiment_name string, group_name string, converted int, "
+                                       "total_revenue double")
+
+
+def test_alpha_and_power_are_honoured(spark):
+    m = _metrics(spark)
+    base = ex.conversion_ztest(m).first()
+    se = math.sqrt(0.36 * 0.64 * (2 / 100))
+    assert base.p_value == approx(math.erfc(0.12 / se / math.sqrt(2)), abs=1e-12)
+    assert base.statistically_significant is False
+    assert ex.conversion_ztest(m, alpha=0.1).first().statistically_significant is True
+    p, mde = 0.3, 0.05
+    z_a, z_b = NormalDist().inv_cdf(0.95), NormalDist().inv_cdf(0.9)
+    q = p + mde
+    want = math.ceil(((z_a * math.sqrt(2 * p * (1 - p)) + z_b * math.sqrt(p * (1 - p) + q * (1 - q))) / mde) ** 2)
+    got = ex.required_sample_size_table(m, mde, alpha=0.1, power=0.9).first().required_sample_size
+    assert got == want
+    pw = {r.effect_size: r.power for r in ex.power_curve(m, alpha=0.1).collect()}
+    assert pw[0.05] == approx(NormalDist().cdf(0.05 * math.sqrt(50) - z_a), abs=1e-9)
+
+
+def test_arm_labels_are_parameters(spark):
+    default = ex.conversion_ztest(_metrics(spark)).first()
+    renamed = ex.conversion_ztest(_metrics(spark, ("A", "B")), control="A", treatment="B").first()
+    assert tuple(default) == tuple(renamed)
+    welch = ex.revenue_welch_test(_metrics(spark, ("A", "B")), control="A", treatment="B").first()
+    assert tuple(welch) == tuple(ex.revenue_welch_test(_metrics(spark)).first())
