@@ -21,6 +21,7 @@ from splitscope.sources.tables import SCHEMAS, ShopTables, table_path, write_par
 
 
 def loaded_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Loadable feed lines of ``<base>/order_feed.parquet``."""
     return read_order_feed(spark, table_path(base, "order_feed"))[0]
 
 
