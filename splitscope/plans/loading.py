@@ -20,19 +20,30 @@ from splitscope.sources.feed import read_order_feed
 from splitscope.sources.tables import SCHEMAS, ShopTables, table_path, write_partitioned
 
 
-def loaded_feed(spark: SparkSession, base: str) -> DataFrame:
-    """Loadable feed lines of ``<base>/order_feed.parquet``."""
-    return read_order_feed(spark, table_path(base, "order_feed"))[0]
+def _feed(spark: SparkSession, base: str, feed_path: str | None, feed_format: str):
+    return read_order_feed(spark, feed_path or table_path(base, "order_feed"), fmt=feed_format)
 
 
-def read_feed_csv(spark: SparkSession, base: str) -> DataFrame:
-    """Loadable, de-duplicated feed lines with parsed dates (unloadable lines are quarantined)."""
-    return loaded_feed(spark, base)
+def loaded_feed(spark: SparkSession, base: str, feed_path: str | None = None,
+                feed_format: str = "parquet") -> DataFrame:
+    """Loadable feed lines of ``<base>/order_feed.parquet`` (or of ``feed_path``, Parquet or CSV)."""
+    return _feed(spark, base, feed_path, feed_format)[0]
 
 
-def feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
+def read_feed_csv(spark: SparkSession, base: str, feed_path: str | None = None,
+                  feed_format: str = "parquet") -> DataFrame:
+    """Loadable, de-duplicated feed lines with parsed dates (unloadable lines are quarantined).
+
+    The feed is the stored ``order_feed`` table unless ``feed_path`` names another
+    file or folder; ``feed_format`` is ``"parquet"`` or ``"csv"`` (with a header row).
+    """
+    return loaded_feed(spark, base, feed_path, feed_format)
+
+
+def feed_quarantine(spark: SparkSession, base: str, feed_path: str | None = None,
+                    feed_format: str = "parquet") -> DataFrame:
     """Feed lines that cannot load, with the reason."""
-    return read_order_feed(spark, table_path(base, "order_feed"))[1]
+    return _feed(spark, base, feed_path, feed_format)[1]
 
 
 def distinct_buyers(spark: SparkSession, base: str) -> DataFrame:
@@ -135,7 +146,8 @@ def build_feed_tables(feed: DataFrame, experiment_name: str = "exp_a", offset_da
 
 
 def feed_full_load(spark: SparkSession, base: str, target: str | None = None,
-                   parallel_writes: int = 4) -> DataFrame:
+                   parallel_writes: int = 4, feed_path: str | None = None,
+                   feed_format: str = "parquet") -> DataFrame:
     """Full refresh from the order feed: write every derived table, then audit constraints.
 
     Tables are written (overwrite) under ``target`` (a fresh folder under the
@@ -143,7 +155,7 @@ def feed_full_load(spark: SparkSession, base: str, target: str | None = None,
     result is the constraint audit of the written tables plus one
     'row_count' row per table.
     """
-    loaded, quarantine = read_order_feed(spark, table_path(base, "order_feed"))
+    loaded, quarantine = _feed(spark, base, feed_path, feed_format)
     target = target or work_path(spark, "feed_load")
     tables = build_feed_tables(loaded)
     outputs = dict(tables, feed_quarantine=quarantine)

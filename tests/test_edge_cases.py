@@ -5,6 +5,7 @@ All rows here are made up for the tests.
 
 import datetime as dt
 import os
+import tempfile
 from decimal import Decimal
 
 import pytest
@@ -113,3 +114,14 @@ def test_repartitioning_changes_nothing(spark, shop):
     b = ex.conversion_ztest(ex.user_metrics(users.repartition(3), assignments.repartition(5, "user_id"),
                                             groups, tx.repartition(2))).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_full_load_from_a_csv_feed(spark, data_root):
+    base = os.path.join(data_root, "odd")
+    folder = os.path.join(tempfile.mkdtemp(prefix="csv-feed-"), "feed")
+    (spark.read.parquet(os.path.join(base, "order_feed.parquet")).write.option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(folder))
+    rows = loading.feed_full_load(spark, base, feed_path=folder, feed_format="csv").collect()
+    assert all(r.violations == 0 for r in rows if r.rule != "row_count")
+    from_csv = loading.read_feed_csv(spark, base, feed_path=folder, feed_format="csv")
+    assert from_csv.exceptAll(loading.read_feed_csv(spark, base)).count() == 0
