@@ -32,3 +32,17 @@ def test_matches_reference(spark, data_root, scale, name):
     assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
     ok, why = same_rows(got, want)
     assert ok, why
+
+
+@pytest.mark.parametrize("name", ["cohort_report", "cohort_rows", "read_feed_csv", "first_seen", "assign_groups",
+                                  "streaming_daily_metrics", "cohort_sizes"])
+def test_results_do_not_depend_on_session_time_zone(spark, data_root, name):
+    base = os.path.join(data_root, "odd")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = job(name)(spark, base).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    ok, why = same_rows(got, duck(base).execute(reference_sql()[name]).fetchall())
+    assert ok, why
