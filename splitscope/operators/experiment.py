@@ -126,11 +126,11 @@ def ztest_columns(n_c: Column, n_t: Column, x_c: Column, x_t: Column, alpha: flo
 
 
 def conversion_ztest(metrics: DataFrame, control: str = CONTROL, treatment: str = TREATMENT,
-                     alpha: float = 0.05) -> DataFrame:
-    """Pooled two-proportion z-test of conversion per experiment, unrounded."""
-    mom = group_moments(metrics, control=control, treatment=treatment)
+                     alpha: float = 0.05, by: Sequence[str] = ("experiment_name",)) -> DataFrame:
+    """Pooled two-proportion z-test of conversion per experiment (or per ``by`` key), unrounded."""
+    mom = group_moments(metrics, by, control, treatment)
     cols = ztest_columns(F.col("n_c"), F.col("n_t"), F.col("x_c"), F.col("x_t"), alpha)
-    return mom.select("experiment_name", F.col("n_c").alias("control_users"),
+    return mom.select(*by, F.col("n_c").alias("control_users"),
                       F.col("n_t").alias("treatment_users"),
                       *[v.alias(k) for k, v in cols.items()])
 
@@ -172,12 +172,12 @@ def welch_columns(n_c: Column, n_t: Column, m_c: Column, m_t: Column,
 
 
 def revenue_welch_test(metrics: DataFrame, control: str = CONTROL, treatment: str = TREATMENT,
-                       alpha: float = 0.05) -> DataFrame:
-    """Welch t-test of revenue per user (non-buyers as 0) per experiment."""
-    mom = group_moments(metrics, control=control, treatment=treatment)
+                       alpha: float = 0.05, by: Sequence[str] = ("experiment_name",)) -> DataFrame:
+    """Welch t-test of revenue per user (non-buyers as 0) per experiment (or per ``by`` key)."""
+    mom = group_moments(metrics, by, control, treatment)
     cols = welch_columns(F.col("n_c"), F.col("n_t"), F.col("m_c"), F.col("m_t"),
                          F.col("v_c"), F.col("v_t"), alpha)
-    return mom.select("experiment_name", *[v.alias(k) for k, v in cols.items()])
+    return mom.select(*by, *[v.alias(k) for k, v in cols.items()])
 
 
 def _baseline(mom: DataFrame) -> Column:
@@ -203,25 +203,27 @@ def required_sample_size_table(metrics: DataFrame, mde: float = 0.02,
 
 
 def sample_sufficiency(metrics: DataFrame, mde: float = 0.02, alpha: float = 0.05, power: float = 0.8,
-                       control: str = CONTROL, treatment: str = TREATMENT) -> DataFrame:
+                       control: str = CONTROL, treatment: str = TREATMENT,
+                       by: Sequence[str] = ("experiment_name",)) -> DataFrame:
     """Whether both arms reach the required size for a ``mde`` absolute change."""
     z_alpha, z_power = quantiles_for(alpha, power)
-    mom = group_moments(metrics, control=control, treatment=treatment)
+    mom = group_moments(metrics, by, control, treatment)
     req = required_sample_size(_baseline(mom), float(mde), z_alpha, z_power)
     return mom.select(
-        "experiment_name", F.col("n_c").alias("control_users"), F.col("n_t").alias("treatment_users"),
+        *by, F.col("n_c").alias("control_users"), F.col("n_t").alias("treatment_users"),
         req.alias("required_sample_size"),
         F.when(req.isNull(), F.lit(None).cast("boolean"))
          .otherwise((F.col("n_c") >= req) & (F.col("n_t") >= req)).alias("sufficient"))
 
 
 def mde_for_sample_size(metrics: DataFrame, alpha: float = 0.05, power: float = 0.8,
-                        control: str = CONTROL, treatment: str = TREATMENT) -> DataFrame:
+                        control: str = CONTROL, treatment: str = TREATMENT,
+                        by: Sequence[str] = ("experiment_name",)) -> DataFrame:
     """Smallest absolute conversion change detectable at the current smaller arm size."""
     z_alpha, z_power = quantiles_for(alpha, power)
-    mom = group_moments(metrics, control=control, treatment=treatment)
+    mom = group_moments(metrics, by, control, treatment)
     n = F.least(F.col("n_c"), F.col("n_t"))
-    return mom.select("experiment_name", n.alias("sample_size"), _baseline(mom).alias("baseline_rate"),
+    return mom.select(*by, n.alias("sample_size"), _baseline(mom).alias("baseline_rate"),
                       detectable_effect(_baseline(mom), n, z_alpha, z_power).alias("mde"))
 
 
@@ -283,10 +285,14 @@ def sequential_test(metrics: DataFrame, check_interval: int = 100, control: str
 
 
 def experiment_report(metrics: DataFrame, mde: float = 0.02, control: str = CONTROL,
-                      treatment: str = TREATMENT, alpha: float = 0.05, power: float = 0.8) -> DataFrame:
-    """Group sizes, rounded conversion rates, both tests and the sample-size warning per experiment."""
+                      treatment: str = TREATMENT, alpha: float = 0.05, power: float = 0.8,
+                      by: Sequence[str] = ("experiment_name",)) -> DataFrame:
+    """Group sizes, rounded conversion rates, both tests and the sample-size warning per experiment.
+
+    ``by`` may add a segment column for a per-segment report from each segment's own baseline.
+    """
     z_alpha, z_power = quantiles_for(alpha, power)
-    mom = group_moments(metrics, control=control, treatment=treatment)
+    mom = group_moments(metrics, by, control, treatment)
     z = ztest_columns(F.col("n_c"), F.col("n_t"), F.col("x_c"), F.col("x_t"), alpha)
     w = welch_columns(F.col("n_c"), F.col("n_t"), F.col("m_c"), F.col("m_t"), F.col("v_c"), F.col("v_t"), alpha)
     req = required_sample_size(_baseline(mom), float(mde), z_alpha, z_power)
@@ -295,7 +301,7 @@ def experiment_report(metrics: DataFrame, mde: float = 0.02, control: str = CONT
         return F.when(F.col(n) == 0, null_double()).otherwise(r2(F.col(x) / F.col(n) * 100.0))
 
     return mom.select(
-        "experiment_name", F.col("n_c").alias("control_users"), F.col("n_t").alias("treatment_users"),
+        *by, F.col("n_c").alias("control_users"), F.col("n_t").alias("treatment_users"),
         rate("n_c", "x_c").alias("control_conversion_rate"),
         rate("n_t", "x_t").alias("treatment_conversion_rate"),
         z["lift_percentage"].alias("conversion_lift"), z["z_statistic"].alias("z_statistic"),

@@ -137,3 +137,18 @@ def test_arm_labels_are_parameters(spark):
     assert tuple(default) == tuple(renamed)
     welch = ex.revenue_welch_test(_metrics(spark, ("A", "B")), control="A", treatment="B").first()
     assert tuple(welch) == tuple(ex.revenue_welch_test(_metrics(spark)).first())
+
+
+def test_segment_keys_give_per_segment_tests(spark, data_root):
+    from splitscope.plans import experiments as plans
+
+    metrics = plans.user_metrics(spark, f"{data_root}/sf0.01").where(F.col("device_type").isNotNull())
+    by = ("experiment_name", "device_type")
+    seg = {(r.experiment_name, r.segment_value): r for r in ex.segment_conversion_ztest(metrics).collect()}
+    per = {(r.experiment_name, r.device_type): r for r in ex.conversion_ztest(metrics, by=by).collect()}
+    assert set(seg) <= set(per)
+    for key, r in seg.items():
+        assert (per[key].z_statistic, per[key].p_value) == (approx(r.z_statistic), approx(r.p_value))
+    report = {(r.experiment_name, r.device_type): r for r in ex.experiment_report(metrics, by=by).collect()}
+    assert set(report) == set(per)
+    assert all(report[k].z_statistic == approx(per[k].z_statistic) for k in seg)
