@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitscope.llm import decontamination, html_text, line_dedup, piece_tokens, quality_rules, url_filter
+from splitscope.llm import decontamination, html_text, language_model, line_dedup, ngram_join, piece_tokens, quality_rules, url_filter
 from splitscope.session import share_package
 
 URL_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -59,3 +59,15 @@ def token_digests(spark: SparkSession, base: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's address."""
     return url_filter.judge_urls(read(spark, base, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Components of documents that share 85 % of their four-word runs."""
+    return ngram_join.link_similar_documents(read(spark, base, "documents"), size=4, percent=85)
+
+
+def text_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Language-model and unigram scores of every document; one in seven, by id, is held out of training."""
+    docs = read(spark, base, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return language_model.score_documents(docs.withColumn("held_out", held_out), docs.where(~held_out))
