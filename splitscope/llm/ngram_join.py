@@ -12,9 +12,10 @@ No link is lost: a document is cut into more fine groups than n-grams by which
 a similar one can differ, so similar documents have a whole group in common.
 (One with too many empty groups is entered under single n-grams as well.)
 
-Large groups of copies don't multiply. Equal sets are joined as one, and all
-members of a block are first compared with its first member only; the tree is
-searched for pairs that this has left in different components.
+Large groups of copies don't multiply. Equal sets are joined as one. Each set is
+first compared with one other of its blocks, then with the first member of those
+blocks that this has left in different components; the tree is searched for
+pairs that are still apart.
 """
 
 from __future__ import annotations
@@ -24,15 +25,17 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitscope.llm.components import connected_components
 from splitscope.llm.shingles import distinct_per_text, list_column, mix, shingle_hashes, text_slices, word_hashes
-from splitscope.session import reliable_checkpoint
+from splitscope.session import reliable_checkpoint, work_path
 
 COORDINATES = 16
 LEAF = 32
+PAIR_ROWS = 256
 _KEY_BITS = 40  # a chance agreement of keys only costs a comparison
 
 
@@ -90,16 +93,36 @@ def document_points(docs: DataFrame, size: int, percent: int) -> DataFrame:
                                      "keys array<long>")
 
 
-def gram_sets(texts: DataFrame, size: int) -> DataFrame:
-    """``node, grams``: the distinct n-grams of each text."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, packed``: every text compressed, which more than halves what the joins have to move."""
+    source = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary"))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor()
         for batch in batches:
-            for at, part in text_slices(batch.column(1)):
-                grams, offsets = distinct_per_text(*shingle_hashes(*word_hashes(part), size))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)),
-                                                  list_column(grams, offsets, pa.int64())], names=["node", "grams"])
+            packed = pa.array([packer.compress(text or b"") for text in batch.column(2).to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], packed], names=["doc_id", "text_hash", "packed"])
+
+    return source.mapInArrow(pack, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, text_hash long, packed binary")
+
+
+def count_shared(pairs: DataFrame, size: int) -> DataFrame:
+    """``a, b, shared`` of rows ``a, b, a_text, b_text`` (packed): distinct n-grams that both texts hold."""
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdDecompressor()
+        for whole in batches:
+            for at in range(0, len(whole), PAIR_ROWS):
+                batch = whole.slice(at, PAIR_ROWS)
+                sets = []
+                for column in (2, 3):
+                    texts = pa.array([packer.decompress(t).decode() for t in batch.column(column).to_pylist()], pa.string())
+                    sets.append([grams[a:b] for _, part in text_slices(texts)
+                                 for grams, offsets in [distinct_per_text(*shingle_hashes(*word_hashes(part), size))]
+                                 for a, b in zip(offsets[:-1], offsets[1:])])
+                n = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(n, pa.int64())], names=["a", "b", "shared"])
 
-    return texts.select("node", F.col("text").cast("string")).mapInArrow(sets, "node long, grams array<long>")
+    return pairs.select("a", "b", "a_text", "b_text").mapInArrow(shared, "a long, b long, shared long")
 
 
 def _may_overlap(a: str, b: str, a_size: str, b_size: str, percent: int) -> Column:
@@ -131,21 +154,25 @@ class SimilarityJoin:
         return (rows.join(nodes, "row").select("key", "node", F.col("first").alias("row"))
                 .join(nodes.withColumnRenamed("node", "first"), "row").where("node <> first").select("key", "first", "node"))
 
-    def verify(self, pairs: DataFrame) -> DataFrame:
+    def texts_of(self, nodes: DataFrame) -> DataFrame:
+        """``node, text`` of some sets, stored so that the documents are searched for them once."""
+        wanted = nodes.distinct().join(self.sets, "node").select("node", "source.doc_id", "source.text_hash")
+        found = pack_texts(self.docs).join(wanted, ["doc_id", "text_hash"])
+        path = work_path(self.docs.sparkSession, "similar-texts")
+        found.select("node", F.col("packed").alias("text")).write.parquet(path)
+        return self.docs.sparkSession.read.parquet(path)
+
+    def verify(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """Of distinct pairs ``a, b`` of sets, those that are similar enough."""
         sizes = self.sets.select(F.col("node"), F.col("n_shingles").alias("size"), "counts")
         pairs = (pairs.join(sizes.toDF("a", "a_size", "a_counts"), "a").join(sizes.toDF("b", "b_size", "b_counts"), "b")
                  .where(_may_overlap("a_counts", "b_counts", "a_size", "b_size", self.percent))
-                 .select("a", "b", "a_size", "b_size"))
+                 .select("a", "b", (F.col("a_size") + F.col("b_size")).alias("sizes")))
         pairs = reliable_checkpoint(pairs)
-        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = nodes.join(self.sets, "node").select("node", "source.doc_id", "source.text_hash")
-        texts = self.docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(
-            wanted, ["doc_id", "text_hash"]).select("node", "text")
-        grams = gram_sets(texts, self.size)
-        shared = F.size(F.array_intersect("a_grams", "b_grams"))
-        return (pairs.join(grams.toDF("a", "a_grams"), "a").join(grams.toDF("b", "b_grams"), "b")
-                .where((100 + self.percent) * shared >= self.percent * (F.col("a_size") + F.col("b_size"))).select("a", "b"))
+        both = pairs.join(texts.toDF("b", "b_text"), "b").join(texts.toDF("a", "a_text"), "a")
+        links = count_shared(both, self.size).join(pairs, ["a", "b"]).where(
+            (100 + self.percent) * F.col("shared") >= self.percent * F.col("sizes"))
+        return reliable_checkpoint(links.select("a", "b"))
 
     def search_leaves(self, blocks: DataFrame) -> DataFrame:
         """Pairs of a block's sets in different components that the R-tree's bounds let through.
@@ -174,18 +201,25 @@ class SimilarityJoin:
     def components(self) -> DataFrame:
         """``node, component`` of all sets that have links."""
         blocks = reliable_checkpoint(self.blocks())
-        first = blocks.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-        links = reliable_checkpoint(self.verify(first))
+        members = blocks.select("key", "node").unionAll(blocks.select("key", F.col("first").alias("node"))).distinct()
+        texts = self.texts_of(members.select("node"))
+
+        pairs = blocks.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+        nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+        links = self.verify(nearest, texts)
         found = connected_components(links)
 
-        def named(nodes: DataFrame) -> DataFrame:
-            return nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        apart = (pairs.join(nearest, ["a", "b"], "left_anti").join(found.toDF("a", "a_component"), "a", "left")
+                 .join(found.toDF("b", "b_component"), "b", "left")
+                 .where(F.coalesce("a_component", "a") != F.coalesce("b_component", "b")))
+        links = links.unionAll(self.verify(apart.select("a", "b"), texts))
+        found = connected_components(links)
 
-        members = named(blocks.select("key", "node").unionAll(blocks.select("key", F.col("first").alias("node"))).distinct())
-        apart = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+        members = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        split = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                            F.count(F.lit(1)).alias("sets")).where("low <> high AND sets > 2").select("key")
-        pairs = self.search_leaves(members.join(apart, "key")).join(first, ["a", "b"], "left_anti")
-        more = reliable_checkpoint(self.verify(pairs))
+        others = self.search_leaves(members.join(split, "key")).join(pairs, ["a", "b"], "left_anti")
+        more = self.verify(others, texts)
         return found if more.isEmpty() else connected_components(links.unionAll(more))
 
 
