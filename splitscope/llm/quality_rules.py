@@ -4,7 +4,8 @@ Lines are normalised (case, digits, punctuation and white space don't count)
 and hashed. A line that many different documents of one host hold is
 boilerplate and is removed; a document that loses most of its text that way is
 rejected. Copies of one document shouldn't turn its text into boilerplate, so
-documents are told apart by their smallest line hash, which copies share.
+documents are told apart by the smallest hash of their other lines, which copies
+share.
 """
 
 from __future__ import annotations
@@ -94,9 +95,10 @@ def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 50,
     and its text stay and get equal verdicts.
     """
     measured = reliable_checkpoint(measure_documents(docs, host).withColumn("row", F.monotonically_increasing_id()))
-    lines = measured.select("row", "host", F.array_min("line_hashes").alias("looks"),
+    lines = measured.select("row", "host", F.slice(F.array_sort(F.array_distinct("line_hashes")), 1, 2).alias("lowest"),
                             F.explode(F.arrays_zip("line_hashes", "line_numbers", "line_sizes")).alias("line"))
-    lines = lines.select("row", "host", "looks", F.col("line.line_hashes").alias("hash"),
+    looks = F.when(F.col("lowest")[0] == F.col("line.line_hashes"), F.get("lowest", F.lit(1))).otherwise(F.col("lowest")[0])
+    lines = lines.select("row", "host", looks.alias("looks"), F.col("line.line_hashes").alias("hash"),
                          F.struct("line.line_numbers", "line.line_sizes").alias("line"))
     frequent = (lines.groupBy("host", "hash").agg(F.count_distinct("looks").alias("documents"))
                 .where(F.col("documents") > max_documents)
