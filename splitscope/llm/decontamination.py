@@ -45,6 +45,7 @@ class ItemIndex:
         self.shingles = [shingles[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
         self.held = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.held[shingles >> np.uint64(64 - _FILTER_BITS)] = True
+        self.all = np.unique(shingles)
         lengths = np.diff(offsets)
         self.classes = []
         for level in np.unique(np.ceil(np.log2(np.maximum(lengths[lengths > 0], 1)))):
@@ -72,8 +73,9 @@ class ItemIndex:
 
     def search(self, shingles: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
         """(item id, shared shingles, share of the item) of all items of which a document holds enough."""
-        if not len(shingles) or not self.held[shingles >> np.uint64(64 - _FILTER_BITS)].any():
-            return
+        likely = shingles[self.held[shingles >> np.uint64(64 - _FILTER_BITS)]]
+        if not len(likely) or not np.isin(likely, self.all).any():
+            return  # a document without any item's shingle
         for item in sorted(self.candidates(shingles)):
             shared = int(np.isin(self.shingles[item], shingles).sum())
             if shared >= threshold * len(self.shingles[item]):
