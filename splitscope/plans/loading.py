@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,7 +114,10 @@ def build_feed_tables(feed: DataFrame, experiment_name: str = "exp_a", offset_da
     handle that maps to several (age, country) keys resolves to the highest id.
     """
     spark = feed.sparkSession
-    buyers = ld.distinct_buyers(feed).join(ld.first_seen(feed, offset_days), list(ld.BUYER_KEY))
+    seen = ld.first_seen(feed, offset_days)
+    seen = seen.select(*[F.col(c).alias(f"_{c}" if c in ld.BUYER_KEY else c) for c in seen.columns])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ld.BUYER_KEY])  # age and country may be missing
+    buyers = ld.distinct_buyers(feed).join(seen, same).drop(*[f"_{c}" for c in ld.BUYER_KEY])
     keyed = ld.surrogate_keys(buyers, ["registration_date", "user_uuid"], "user_id")
     users = keyed.select("user_id", "user_uuid", "registration_date", "country",
                          F.lit(None).cast("string").alias("device_type"),

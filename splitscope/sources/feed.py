@@ -17,8 +17,8 @@ FEED_COLUMNS = ["transaction_id", "user_name", "age", "country", "category", "to
                 "payment_method", "transaction_date"]
 
 # Accepted date layouts, whole string: yyyy-MM-dd HH:mm:ss, yyyy-MM-ddTHH:mm:ss, dd/MM/yyyy HH:mm.
-_ISO = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
-_DMY = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
+_ISO = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})\z"
+_DMY = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})\z"
 
 
 def _part(text: Column, pattern: str, idx: int) -> Column:

@@ -29,7 +29,7 @@ from splitscope.operators import experiment as ex
 from splitscope.operators.funnel import STAGES, funnel_members
 from splitscope.operators.members import members, named_members
 from splitscope.session import reliable_checkpoint, work_path
-from splitscope.sources.tables import SCHEMAS, ShopTables
+from splitscope.sources.tables import SCHEMAS, ShopTables, table_path
 
 
 DAILY_SCHEMA = "experiment_name string, group_name string, day date, orders bigint, buyers bigint, " \
@@ -39,11 +39,19 @@ FUNNEL_SCHEMA = "experiment_name string, group_name string, views bigint, add_to
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read the Parquet files ``<folder>/<name>*.parquet`` as a stream with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Read a stored table as a stream with the declared schema.
+
+    A table is a folder ``<folder>/<name>.parquet`` of files, as Spark writes it,
+    or else one or more files ``<folder>/<name>*.parquet``.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return reader.parquet(table_path(folder, name))
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 def _ensure_table(spark: SparkSession, path: str, schema) -> None:
