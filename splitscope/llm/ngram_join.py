@@ -5,8 +5,9 @@ each group are its coordinates, and the sum of the smaller coordinates of two
 documents bounds their overlap. Points are searched by an R-tree: its upper
 level holds blocks of documents that agree in a finer group of n-grams, its
 leaves are runs of a block in order of size with a bounding box each. Pairs of
-boxes, then of points, whose bound is too low are left out, and the surviving
-pairs are verified with the n-grams themselves.
+boxes whose bound is too low are left out. The points of the others are compared
+by their profiles, which are counts of many more groups, and the surviving pairs
+are verified with the n-grams themselves.
 
 No link is lost: a document is cut into more fine groups than n-grams by which
 a similar one can differ, so similar documents have a whole group in common.
@@ -14,8 +15,8 @@ a similar one can differ, so similar documents have a whole group in common.
 
 Large groups of copies don't multiply. Equal sets are joined as one. Each set is
 first compared with one other of its blocks, then with the first member of those
-blocks that this has left in different components; the tree is searched for
-pairs that are still apart.
+blocks that this has left in different components, then, in large blocks, with a
+few chance neighbours; the tree is searched for pairs that are still apart.
 """
 
 from __future__ import annotations
@@ -34,7 +35,9 @@ from splitscope.llm.shingles import distinct_per_text, list_column, mix, shingle
 from splitscope.session import reliable_checkpoint, work_path
 
 COORDINATES = 16
+PROFILE = 1024
 LEAF = 32
+NEIGHBOURS = 2
 PAIR_ROWS = 256
 _KEY_BITS = 40  # a chance agreement of keys only costs a comparison
 
@@ -106,23 +109,65 @@ def pack_texts(docs: DataFrame) -> DataFrame:
     return source.mapInArrow(pack, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, text_hash long, packed binary")
 
 
-def count_shared(pairs: DataFrame, size: int) -> DataFrame:
-    """``a, b, shared`` of rows ``a, b, a_text, b_text`` (packed): distinct n-grams that both texts hold."""
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def gram_sets(packed: pa.Array, size: int) -> list[np.ndarray]:
+    """The sorted distinct n-grams of each compressed text."""
+    packer = zstandard.ZstdDecompressor()
+    texts = pa.array([packer.decompress(t).decode() for t in packed.to_pylist()], pa.string())
+    return [grams[a:b] for _, part in text_slices(texts)
+            for grams, offsets in [distinct_per_text(*shingle_hashes(*word_hashes(part), size))]
+            for a, b in zip(offsets[:-1], offsets[1:])]
+
+
+def add_profiles(texts: DataFrame, size: int) -> DataFrame:
+    """Add to rows ``node, text`` (packed) the compressed counts of ``PROFILE`` groups of n-grams."""
+    def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor()
+        for whole in batches:
+            for at in range(0, len(whole), PAIR_ROWS):
+                batch = whole.slice(at, PAIR_ROWS)
+                counts = [np.bincount((grams % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE).astype(np.uint32)
+                          for grams in gram_sets(batch.column(1), size)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([packer.compress(c.tobytes()) for c in counts], pa.binary())],
+                                                 names=["node", "text", "profile"])
+
+    return texts.select("node", "text").mapInArrow(profiles, "node long, text binary, profile binary")
+
+
+def pairs_in_reach(leaves: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: pairs of sets in different components whose profiles allow the similarity.
+
+    Each row of ``leaves`` holds two short lists ``a, b`` of ``node, component, size, profile``.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdDecompressor()
+        for batch in batches:
+            found = []
+            for at in range(0, len(batch), LEAF):
+                for row in batch.slice(at, LEAF).to_pylist():
+                    (a, a_counts), (b, b_counts) = (
+                        (np.array([[s["node"], s["component"], s["size"]] for s in row[side]]),
+                         np.stack([np.frombuffer(packer.decompress(s["profile"]), np.uint32) for s in row[side]])) for side in "ab")
+                    for one, counts in zip(a, a_counts):
+                        bound = np.minimum(counts, b_counts).sum(axis=1, dtype=np.int64)
+                        near = (one[1] != b[:, 1]) & ((100 + percent) * bound >= percent * (one[2] + b[:, 2]))
+                        found.append(np.stack([np.minimum(one[0], b[near, 0]), np.maximum(one[0], b[near, 0])]))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], names=["a", "b"])
+
+    return leaves.select("a", "b").mapInArrow(compare, "a long, b long")
+
+
+def similar_pairs(pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``a, b`` of those rows ``a, b, a_text, b_text`` (packed) whose n-grams are similar enough."""
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, len(whole), PAIR_ROWS):
                 batch = whole.slice(at, PAIR_ROWS)
-                sets = []
-                for column in (2, 3):
-                    texts = pa.array([packer.decompress(t).decode() for t in batch.column(column).to_pylist()], pa.string())
-                    sets.append([grams[a:b] for _, part in text_slices(texts)
-                                 for grams, offsets in [distinct_per_text(*shingle_hashes(*word_hashes(part), size))]
-                                 for a, b in zip(offsets[:-1], offsets[1:])])
-                n = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(n, pa.int64())], names=["a", "b", "shared"])
+                linked = [(100 + percent) * len(np.intersect1d(x, y, assume_unique=True)) >= percent * (len(x) + len(y))
+                          for x, y in zip(gram_sets(batch.column(2), size), gram_sets(batch.column(3), size))]
+                yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return pairs.select("a", "b", "a_text", "b_text").mapInArrow(shared, "a long, b long, shared long")
+    return pairs.select("a", "b", "a_text", "b_text").mapInArrow(similar, "a long, b long")
 
 
 def _may_overlap(a: str, b: str, a_size: str, b_size: str, percent: int) -> Column:
@@ -155,26 +200,31 @@ class SimilarityJoin:
                 .join(nodes.withColumnRenamed("node", "first"), "row").where("node <> first").select("key", "first", "node"))
 
     def texts_of(self, nodes: DataFrame) -> DataFrame:
-        """``node, text`` of some sets, stored so that the documents are searched for them once."""
+        """``node, text, profile`` of some sets, stored so that the documents are searched for them once."""
         wanted = nodes.distinct().join(self.sets, "node").select("node", "source.doc_id", "source.text_hash")
-        found = pack_texts(self.docs).join(wanted, ["doc_id", "text_hash"])
+        found = pack_texts(self.docs).join(wanted, ["doc_id", "text_hash"]).withColumnRenamed("packed", "text")
         path = work_path(self.docs.sparkSession, "similar-texts")
-        found.select("node", F.col("packed").alias("text")).write.parquet(path)
+        add_profiles(found.dropDuplicates(["node"]), self.size).write.parquet(path)
         return self.docs.sparkSession.read.parquet(path)
 
-    def verify(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """Of distinct pairs ``a, b`` of sets, those that are similar enough."""
+    def compare(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        """Of distinct pairs ``a, b`` of sets, those that are similar enough: by coordinates, profiles, then n-grams."""
         sizes = self.sets.select(F.col("node"), F.col("n_shingles").alias("size"), "counts")
         pairs = (pairs.join(sizes.toDF("a", "a_size", "a_counts"), "a").join(sizes.toDF("b", "b_size", "b_counts"), "b")
-                 .where(_may_overlap("a_counts", "b_counts", "a_size", "b_size", self.percent))
-                 .select("a", "b", (F.col("a_size") + F.col("b_size")).alias("sizes")))
-        pairs = reliable_checkpoint(pairs)
+                 .where(_may_overlap("a_counts", "b_counts", "a_size", "b_size", self.percent)))
+        for side in "ab":
+            pairs = pairs.drop(f"{side}_counts").join(texts.select(F.col("node").alias(side), F.col("profile").alias(f"{side}_profile")), side)
+        single = [F.array(F.struct(F.col(side).alias("node"), F.col(side).alias("component"), F.col(f"{side}_size").alias("size"),
+                                   F.col(f"{side}_profile").alias("profile"))).alias(side) for side in "ab"]
+        return self.verify(pairs_in_reach(pairs.select(*single), self.percent), texts)
+
+    def verify(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        """Of distinct pairs ``a, b`` of sets, those whose n-grams are similar enough."""
+        pairs, texts = reliable_checkpoint(pairs), texts.select("node", "text")
         both = pairs.join(texts.toDF("b", "b_text"), "b").join(texts.toDF("a", "a_text"), "a")
-        links = count_shared(both, self.size).join(pairs, ["a", "b"]).where(
-            (100 + self.percent) * F.col("shared") >= self.percent * F.col("sizes"))
-        return reliable_checkpoint(links.select("a", "b"))
+        return reliable_checkpoint(similar_pairs(both, self.size, self.percent))
 
-    def search_leaves(self, blocks: DataFrame) -> DataFrame:
+    def search_leaves(self, blocks: DataFrame, texts: DataFrame) -> DataFrame:
         """Pairs of a block's sets in different components that the R-tree's bounds let through.
 
         ``blocks`` hold ``key, node, component``.
@@ -190,13 +240,18 @@ class SimilarityJoin:
             (F.col("a_leaf") <= F.col("b_leaf")) & (100 * F.col("a_largest") >= self.percent * F.col("b_size"))
             & ~((F.col("a_low") == F.col("b_high")) & (F.col("a_high") == F.col("b_low")))
             & _may_overlap("a_counts", "b_counts", "a_size", "b_size", self.percent)).select("key", "a_leaf", "b_leaf")
-        a, b = (points.select("key", *[F.col(c).alias(f"{side}_{c}") for c in points.columns if c != "key"]) for side in "ab")
-        return (near.join(a, ["key", "a_leaf"]).join(b, ["key", "b_leaf"])
-                .where((F.col("a_component") != F.col("b_component"))
-                       & ((F.col("a_leaf") < F.col("b_leaf")) | (F.col("a_node") < F.col("b_node")))
-                       & (100 * F.least("a_size", "b_size") >= self.percent * F.greatest("a_size", "b_size"))
-                       & _may_overlap("a_counts", "b_counts", "a_size", "b_size", self.percent))
-                .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct())
+        leaves = points.join(texts.select("node", "profile"), "node").groupBy("key", "leaf").agg(
+            F.collect_list(F.struct("node", "component", "size", "profile")).alias("sets"))  # at most LEAF of them
+        both = near.join(leaves.toDF("key", "a_leaf", "a"), ["key", "a_leaf"]).join(leaves.toDF("key", "b_leaf", "b"), ["key", "b_leaf"])
+        return pairs_in_reach(both, self.percent).distinct()
+
+    def neighbours(self, blocks: DataFrame) -> DataFrame:
+        """Pairs in different components that are close in a chance order of a block, one order for each."""
+        order = Window.partitionBy("key").orderBy(F.xxhash64("key", "node"))
+        others = F.array(*[F.lead(F.struct("node", "component"), k).over(order) for k in range(1, NEIGHBOURS + 1)])
+        near = (blocks.withColumn("others", others).select("node", "component", F.explode("others").alias("other"))
+                .where("component <> other.component"))
+        return near.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
 
     def components(self) -> DataFrame:
         """``node, component`` of all sets that have links."""
@@ -206,22 +261,31 @@ class SimilarityJoin:
 
         pairs = blocks.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
         nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-        links = self.verify(nearest, texts)
+        links = self.compare(nearest, texts)
         found = connected_components(links)
 
         apart = (pairs.join(nearest, ["a", "b"], "left_anti").join(found.toDF("a", "a_component"), "a", "left")
                  .join(found.toDF("b", "b_component"), "b", "left")
                  .where(F.coalesce("a_component", "a") != F.coalesce("b_component", "b")))
-        links = links.unionAll(self.verify(apart.select("a", "b"), texts))
+        links = links.unionAll(self.compare(apart.select("a", "b"), texts))
         found = connected_components(links)
 
-        members = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        split = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                           F.count(F.lit(1)).alias("sets")).where("low <> high AND sets > 2").select("key")
-        others = self.search_leaves(members.join(split, "key")).join(pairs, ["a", "b"], "left_anti")
+        large = self.split_blocks(members, found, LEAF)
+        links = links.unionAll(self.compare(self.neighbours(large).join(pairs, ["a", "b"], "left_anti"), texts))
+        found = connected_components(links)
+
+        others = self.search_leaves(self.split_blocks(members, found, 2), texts).join(pairs, ["a", "b"], "left_anti")
         more = self.verify(others, texts)
         return found if more.isEmpty() else connected_components(links.unionAll(more))
 
+    @staticmethod
+    def split_blocks(members: DataFrame, found: DataFrame, above: int) -> DataFrame:
+        """``key, node, component`` of blocks of more than ``above`` sets that lie in several components."""
+        members = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        split = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                           F.count(F.lit(1)).alias("sets")).where(f"low <> high AND sets > {above}").select("key")
+        return members.join(split, "key")
+
 
 def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
