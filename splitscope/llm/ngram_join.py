@@ -39,6 +39,7 @@ PROFILE = 1024
 LEAF = 32
 NEIGHBOURS = 2
 PAIR_ROWS = 256
+FILTER_BITS = 1 << 24  # of a hash filter in front of joins with texts, held by every executor
 _KEY_BITS = 40  # a chance agreement of keys only costs a comparison
 
 
@@ -96,6 +97,19 @@ def document_points(docs: DataFrame, size: int, percent: int) -> DataFrame:
                                      "keys array<long>")
 
 
+def maybe_wanted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents without most of those whose text is not ``wanted`` (by ``text_hash``), before they are shuffled.
+
+    The filter has ``FILTER_BITS`` bits, at most ``FILTER_BITS / 64`` rows, however many texts are wanted.
+    """
+    slot = f"pmod({{}}, {FILTER_BITS}L)"
+    word, bit = (f"{slot} div 64", f"cast({slot} % 64 as int)")
+    words = wanted.groupBy(F.expr(word.format("text_hash")).alias("_word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, {bit.format('text_hash')}))").alias("_bits"))
+    found = docs.join(F.broadcast(words), F.expr(word.format("xxhash64(text)")) == F.col("_word"))
+    return found.where(F.expr(f"getbit(_bits, {bit.format('xxhash64(text)')}) = 1")).drop("_word", "_bits")
+
+
 def pack_texts(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, packed``: every text compressed, which more than halves what the joins have to move."""
     source = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary"))
@@ -182,7 +196,9 @@ class SimilarityJoin:
     def __init__(self, docs: DataFrame, size: int, percent: int):
         self.docs, self.size, self.percent = docs, size, percent
         points = document_points(docs, size, percent).withColumn("row", F.monotonically_increasing_id())
-        self.points = reliable_checkpoint(points)
+        path = work_path(docs.sparkSession, "similar-points")
+        points.write.option("compression", "zstd").parquet(path)
+        self.points = docs.sparkSession.read.parquet(path)
         sets = self.points.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(
             F.min("row").alias("node"), F.min_by("counts", "row").alias("counts"),
             F.min_by(F.struct("doc_id", "text_hash"), "row").alias("source"))
@@ -202,9 +218,11 @@ class SimilarityJoin:
     def texts_of(self, nodes: DataFrame) -> DataFrame:
         """``node, text, profile`` of some sets, stored so that the documents are searched for them once."""
         wanted = nodes.distinct().join(self.sets, "node").select("node", "source.doc_id", "source.text_hash")
-        found = pack_texts(self.docs).join(wanted, ["doc_id", "text_hash"]).withColumnRenamed("packed", "text")
+        wanted = reliable_checkpoint(wanted)
+        packed = pack_texts(maybe_wanted(self.docs.select("doc_id", "text"), wanted))
+        found = packed.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
         path = work_path(self.docs.sparkSession, "similar-texts")
-        add_profiles(found.dropDuplicates(["node"]), self.size).write.parquet(path)
+        add_profiles(found.withColumnRenamed("packed", "text"), self.size).write.parquet(path)
         return self.docs.sparkSession.read.parquet(path)
 
     def compare(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
