@@ -7,6 +7,7 @@ schemas and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from splitscope.operators import experiment as ex
 from splitscope.sources.tables import ShopTables, read_table
@@ -78,14 +79,21 @@ def scan_experiment(spark: SparkSession, base: str, experiment_name: str = "chec
                      args={"name": experiment_name}, assignments=assignments)
 
 
-def experiment_report(spark: SparkSession, base: str, experiment_name: str | None = None) -> DataFrame:
-    """Group sizes, conversion, both tests and the sample-size warning per experiment.
-
-    With ``experiment_name`` the assignment scan is restricted to that
-    experiment through a bound parameter before any join.
-    """
+def report_metrics(spark: SparkSession, base: str, experiment_name: str | None) -> DataFrame:
+    """The user table of all experiments, or of one, whose name is bound as a parameter before any join."""
     t = ShopTables(spark, base)
     assignments = scan_experiment(spark, base, experiment_name) if experiment_name is not None \
         else t.assignments
-    metrics = ex.user_metrics(t.users, assignments, t.groups, t.transactions)
-    return ex.experiment_report(metrics)
+    return ex.user_metrics(t.users, assignments, t.groups, t.transactions)
+
+
+def experiment_report(spark: SparkSession, base: str, experiment_name: str | None = None) -> DataFrame:
+    """Group sizes, conversion, both tests and the sample-size warning per experiment, or for one of them."""
+    return ex.experiment_report(report_metrics(spark, base, experiment_name))
+
+
+def experiment_report_by_segment(spark: SparkSession, base: str, segment: str = "device_type",
+                                 experiment_name: str | None = None) -> DataFrame:
+    """The experiment report inside each segment, from the segment's own baseline; rows without one are left out."""
+    metrics = report_metrics(spark, base, experiment_name).where(F.col(segment).isNotNull())
+    return ex.experiment_report(metrics.withColumn("segment_value", F.col(segment)), by=("experiment_name", "segment_value"))

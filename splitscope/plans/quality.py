@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from splitscope.operators import quality as qu
 from splitscope.operators import segments as sg
 from splitscope.plans.experiments import user_metrics
+from splitscope.session import work_path
+from splitscope.sources import sinks
 from splitscope.sources.tables import ShopTables
 
 
@@ -55,6 +57,18 @@ def segment_lift(spark: SparkSession, base: str, segment: str = "device_type") -
     return sg.segment_lift(segment_metrics(spark, base, segment))
 
 
+def segment_lift_by_country(spark: SparkSession, base: str, top_n: int = 10, target: str | None = None) -> DataFrame:
+    """Control and treatment conversion and lift in each experiment's most frequent countries.
+
+    The metrics per group and country behind it are written to ``target``, by
+    default a fresh folder under the shared folder.
+    """
+    target = target or work_path(spark, "country_metrics")
+    metrics = sg.segment_metrics(user_metrics(spark, base), "country", top_n)
+    sinks.overwrite_table(metrics, target)
+    return sg.segment_lift(spark.read.schema(metrics.schema).parquet(target))
+
+
 def constraint_audit(spark: SparkSession, base: str) -> DataFrame:
     """Key, uniqueness, not-null and foreign-key violations of the stored tables."""
     t = ShopTables(spark, base)
