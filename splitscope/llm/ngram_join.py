@@ -97,17 +97,19 @@ def document_points(docs: DataFrame, size: int, percent: int) -> DataFrame:
                                      "keys array<long>")
 
 
-def maybe_wanted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The documents without most of those whose text is not ``wanted`` (by ``text_hash``), before they are shuffled.
+def maybe_wanted(rows: DataFrame, column: str, hashes: DataFrame) -> DataFrame:
+    """The rows without most of those whose ``column`` has a hash that ``hashes`` (column ``hash``) lacks.
 
-    The filter has ``FILTER_BITS`` bits, at most ``FILTER_BITS / 64`` rows, however many texts are wanted.
+    Used before rows with texts are shuffled. The filter has ``FILTER_BITS`` bits, at
+    most ``FILTER_BITS / 64`` rows, however many hashes there are.
     """
     slot = f"pmod({{}}, {FILTER_BITS}L)"
     word, bit = (f"{slot} div 64", f"cast({slot} % 64 as int)")
-    words = wanted.groupBy(F.expr(word.format("text_hash")).alias("_word")).agg(
-        F.expr(f"bit_or(shiftleft(1L, {bit.format('text_hash')}))").alias("_bits"))
-    found = docs.join(F.broadcast(words), F.expr(word.format("xxhash64(text)")) == F.col("_word"))
-    return found.where(F.expr(f"getbit(_bits, {bit.format('xxhash64(text)')}) = 1")).drop("_word", "_bits")
+    words = hashes.groupBy(F.expr(word.format("hash")).alias("_word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, {bit.format('hash')}))").alias("_bits"))
+    own = f"xxhash64({column})"
+    found = rows.join(F.broadcast(words), F.expr(word.format(own)) == F.col("_word"))
+    return found.where(F.expr(f"getbit(_bits, {bit.format(own)}) = 1")).drop("_word", "_bits")
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
@@ -139,14 +141,21 @@ def add_profiles(texts: DataFrame, size: int) -> DataFrame:
         for whole in batches:
             for at in range(0, len(whole), PAIR_ROWS):
                 batch = whole.slice(at, PAIR_ROWS)
-                counts = [np.bincount((grams % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE).astype(np.uint32)
+                counts = [np.bincount((grams % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE)
                           for grams in gram_sets(batch.column(1), size)]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([packer.compress(c.tobytes()) for c in counts], pa.binary())],
+                packed = [packer.compress(c.astype(np.min_scalar_type(c.max())).tobytes()) for c in counts]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(packed, pa.binary())],
                                                  names=["node", "text", "profile"])
 
     return texts.select("node", "text").mapInArrow(profiles, "node long, text binary, profile binary")
 
 
+def read_profile(packed: bytes, packer: zstandard.ZstdDecompressor) -> np.ndarray:
+    """The counts of a compressed profile, which is stored in the narrowest type that holds them."""
+    raw = packer.decompress(packed)
+    return np.frombuffer(raw, f"u{len(raw) // PROFILE}").astype(np.uint32)
+
+
 def pairs_in_reach(leaves: DataFrame, percent: int) -> DataFrame:
     """``a, b``: pairs of sets in different components whose profiles allow the similarity.
 
@@ -160,7 +169,7 @@ def pairs_in_reach(leaves: DataFrame, percent: int) -> DataFrame:
                 for row in batch.slice(at, LEAF).to_pylist():
                     (a, a_counts), (b, b_counts) = (
                         (np.array([[s["node"], s["component"], s["size"]] for s in row[side]]),
-                         np.stack([np.frombuffer(packer.decompress(s["profile"]), np.uint32) for s in row[side]])) for side in "ab")
+                         np.stack([read_profile(s["profile"], packer) for s in row[side]])) for side in "ab")
                     for one, counts in zip(a, a_counts):
                         bound = np.minimum(counts, b_counts).sum(axis=1, dtype=np.int64)
                         near = (one[1] != b[:, 1]) & ((100 + percent) * bound >= percent * (one[2] + b[:, 2]))
@@ -219,7 +228,7 @@ class SimilarityJoin:
         """``node, text, profile`` of some sets, stored so that the documents are searched for them once."""
         wanted = nodes.distinct().join(self.sets, "node").select("node", "source.doc_id", "source.text_hash")
         wanted = reliable_checkpoint(wanted)
-        packed = pack_texts(maybe_wanted(self.docs.select("doc_id", "text"), wanted))
+        packed = pack_texts(maybe_wanted(self.docs.select("doc_id", "text"), "text", wanted.select(F.col("text_hash").alias("hash"))))
         found = packed.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
         path = work_path(self.docs.sparkSession, "similar-texts")
         add_profiles(found.withColumnRenamed("packed", "text"), self.size).write.parquet(path)
@@ -238,7 +247,9 @@ class SimilarityJoin:
 
     def verify(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """Of distinct pairs ``a, b`` of sets, those whose n-grams are similar enough."""
-        pairs, texts = reliable_checkpoint(pairs), texts.select("node", "text")
+        pairs = reliable_checkpoint(pairs)
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(F.xxhash64("node").alias("hash"))
+        texts = maybe_wanted(texts.select("node", "text"), "node", wanted)
         both = pairs.join(texts.toDF("b", "b_text"), "b").join(texts.toDF("a", "a_text"), "a")
         return reliable_checkpoint(similar_pairs(both, self.size, self.percent))
 
@@ -260,8 +271,10 @@ class SimilarityJoin:
             & _may_overlap("a_counts", "b_counts", "a_size", "b_size", self.percent)).select("key", "a_leaf", "b_leaf")
         leaves = points.join(texts.select("node", "profile"), "node").groupBy("key", "leaf").agg(
             F.collect_list(F.struct("node", "component", "size", "profile")).alias("sets"))  # at most LEAF of them
-        both = near.join(leaves.toDF("key", "a_leaf", "a"), ["key", "a_leaf"]).join(leaves.toDF("key", "b_leaf", "b"), ["key", "b_leaf"])
-        return pairs_in_reach(both, self.percent).distinct()
+        first, second = leaves.toDF("key", "a_leaf", "a"), leaves.toDF("key", "b_leaf", "b")
+        within = near.where("a_leaf = b_leaf").join(first, ["key", "a_leaf"]).select("a", F.col("a").alias("b"))
+        across = near.where("a_leaf < b_leaf").join(first, ["key", "a_leaf"]).join(second, ["key", "b_leaf"]).select("a", "b")
+        return pairs_in_reach(within.unionAll(across), self.percent).distinct()
 
     def neighbours(self, blocks: DataFrame) -> DataFrame:
         """Pairs in different components that are close in a chance order of a block, one order for each."""
