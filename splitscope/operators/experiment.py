@@ -269,7 +269,7 @@ def sequential_test(metrics: DataFrame, check_interval: int = 100, control: str
         "experiment_name", "group_name", "user_id", "group_id", "converted")
     ranked = ordered_positions(arms, ["experiment_name", "group_name"], ["user_id", "group_id"],
                                sums={"converted": "converted_so_far"})
-    sizes = arms.groupBy("experiment_name").agg(
+    sizes = ranked.groupBy("experiment_name").agg(
         F.least(F.count_if(_arm(control)), F.count_if(_arm(treatment))).alias("smaller_arm"))
     points = (ranked.where((F.col("position") % k) == 0)
               .join(sizes, "experiment_name")

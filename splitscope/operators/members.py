@@ -14,41 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest experiment_groups table that is broadcast; the table lists the arms
-# an experiment can use and does not grow with the data.
-GROUPS_BROADCAST_MAX_ROWS = 10_000
-# Largest computed lookup (offsets, fences, kept segments) that is broadcast.
-LOOKUP_BROADCAST_MAX_ROWS = 1_000_000
-
-
-_SMALL_TABLES: dict[tuple, bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int, cache_key: tuple | None = None) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    The check is one small job over ``df``; above the bound the DataFrame is
-    returned unchanged and Spark plans a shuffle join (AQE may still convert it
-    at run time from measured sizes). ``cache_key`` (for a plain table read,
-    its input files) lets repeated use in one session check once.
-    """
-    key = (cache_key, max_rows) if cache_key else None
-    small = _SMALL_TABLES.get(key) if key else None
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        if key:
-            _SMALL_TABLES[key] = small
-    return F.broadcast(df) if small else df
-
-
 def group_names(groups: DataFrame) -> DataFrame:
-    """(group_id, group_name) of the known arms, broadcast behind a size check.
-
-    The check is remembered per set of files of the arm table.
-    """
-    files = tuple(sorted(groups.inputFiles()))
-    return bounded_broadcast(groups.select("group_id", "group_name"), GROUPS_BROADCAST_MAX_ROWS,
-                             cache_key=("experiment_groups", files) if files else None)
+    """(group_id, group_name) of the known arms."""
+    return groups.select("group_id", "group_name")
 
 
 def valid_assignments(assignments: DataFrame) -> DataFrame:

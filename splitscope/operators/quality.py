@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from splitscope.functions.stats import null_double, r2
 from splitscope.operators.experiment import CONTROL, TREATMENT
-from splitscope.operators.members import LOOKUP_BROADCAST_MAX_ROWS, bounded_broadcast
 from splitscope.operators.ranking import exact_quantiles
+from splitscope.session import reliable_checkpoint
 
 # Columns of the user table examined for missing values, in report order.
 EXAMINED_COLUMNS = ["user_id", "group_id", "group_name", "country", "device_type",
@@ -79,14 +79,13 @@ def revenue_outliers(metrics: DataFrame) -> DataFrame:
     Quartiles are exact (linear interpolation) and computed by ranking, so no
     experiment's values are held in one task.
     """
-    rev = _revenue(metrics)
+    rev = reliable_checkpoint(_revenue(metrics))
     q = exact_quantiles(rev, ["experiment_name"], "revenue", {"q1": 0.25, "q3": 0.75, "p99": 0.99},
                         tiebreak_cols=_MEMBER_KEY)
     fences = q.select("experiment_name", "n", "q1", "q3", "p99",
                       (F.col("q1") - (F.col("q3") - F.col("q1")) * 1.5).alias("_low"),
                       (F.col("q3") + (F.col("q3") - F.col("q1")) * 1.5).alias("_high"))
-    # fences has one row per experiment.
-    counted = rev.join(bounded_broadcast(fences, LOOKUP_BROADCAST_MAX_ROWS), "experiment_name").groupBy(
+    counted = rev.join(fences, "experiment_name").groupBy(
         "experiment_name", "n", "q1", "q3", "p99").agg(
         F.count_if((F.col("revenue") < F.col("_low")) | (F.col("revenue") > F.col("_high"))).alias("outlier_count"),
         F.max("revenue").alias("max_value"))
@@ -97,7 +96,7 @@ def revenue_outliers(metrics: DataFrame) -> DataFrame:
 
 def revenue_distribution(metrics: DataFrame) -> DataFrame:
     """Mean, exact median, sample deviation and bias-corrected skewness of buyers' revenue."""
-    rev = _revenue(metrics)
+    rev = reliable_checkpoint(_revenue(metrics))
     med = exact_quantiles(rev, ["experiment_name"], "revenue", {"median": 0.5},
                           tiebreak_cols=_MEMBER_KEY).drop("n")
     mom = rev.groupBy("experiment_name").agg(

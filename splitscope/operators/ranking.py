@@ -9,7 +9,7 @@ task; for an experiment arm or a whole table that is unbounded. Instead:
    at most ``slices + groups`` rows - and turn it into offsets with a window
    over that small table;
 3. number rows inside each slice with a window partitioned by the slice, and
-   add the broadcast offsets.
+   add the offsets.
 
 An explicit slice count stops adaptive execution from coalescing the range
 partitions, and the sliced rows are checkpointed once, so slice numbers are
@@ -23,7 +23,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from splitscope.operators.members import LOOKUP_BROADCAST_MAX_ROWS, bounded_broadcast
 from splitscope.session import reliable_checkpoint
 
 
@@ -48,8 +47,7 @@ def ordered_positions(df: DataFrame, partition_cols: Sequence[str], order_cols:
     Rows are ordered by ``order_cols`` ascending (NULLs first); ties keep an
     arbitrary but consistent order. ``sums`` maps an input column to an output
     column holding its running total up to and including the row. The offsets
-    table has at most ``slices + number of partition keys`` rows and is broadcast
-    after a row-count check (a shuffle join above the bound), so
+    table has at most ``slices + number of partition keys`` rows, so
     ``partition_cols`` should have few distinct values (experiments, arms).
     """
     sums = dict(sums or {})
@@ -77,7 +75,7 @@ def ordered_positions(df: DataFrame, partition_cols: Sequence[str], order_cols:
     for i, c in enumerate(sums):
         numbered = numbered.withColumn(f"_run_{i}", F.sum(F.col(c)).over(running))
 
-    joined = _null_safe_join(numbered, bounded_broadcast(seg, LOOKUP_BROADCAST_MAX_ROWS), ["_slice", *pcols])
+    joined = _null_safe_join(numbered, seg, ["_slice", *pcols])
     out = joined.withColumn(position_col,
                             (F.col("_cnt_before") + F.col("_local") + F.lit(start - 1)).cast("long"))
     for i, (c, target) in enumerate(sums.items()):
@@ -120,7 +118,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     needed = needed.distinct()
     ranked = ordered_positions(vals, gcols, ["_v", *[f"_tie_{i}" for i in range(len(ties))]], slices=slices)
     # needed has at most 2 rows per group and level.
-    picked = _null_safe_join(ranked, bounded_broadcast(needed, LOOKUP_BROADCAST_MAX_ROWS), [*gcols, "position"])
+    picked = _null_safe_join(ranked, needed, [*gcols, "position"])
     # One pass over the ranked rows: the picked values of a group form a map of at
     # most two entries per level, from which both neighbours are read.
     by_position = picked.groupBy(*gcols).agg(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitscope.operators.experiment import CONTROL, TREATMENT
-from splitscope.operators.members import LOOKUP_BROADCAST_MAX_ROWS, bounded_broadcast
 
 SEGMENT_COLUMNS = ("device_type", "country")
 
@@ -21,9 +20,6 @@ def top_segments(metrics: DataFrame, top_n: int = 10, column: str = "country") -
         .agg(F.count("*").alias("_n"))
     rank = F.row_number().over(Window.partitionBy("experiment_name").orderBy(F.desc("_n"), F.asc(column)))
     kept = counts.withColumn("_rank", rank).where(F.col("_rank") <= top_n).select("experiment_name", column)
-    # kept has at most top_n rows per experiment; broadcasting it keeps a dominant
-    # country from sending a large share of the rows to one join task.
-    kept = bounded_broadcast(kept, LOOKUP_BROADCAST_MAX_ROWS)
     return metrics.join(kept, ["experiment_name", column], "left_semi").select(*metrics.columns)
 
 

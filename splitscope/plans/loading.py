@@ -33,13 +33,18 @@ def loaded_feed(spark: SparkSession, base: str, feed_path: str | None = None,
 
 
 def read_feed_csv(spark: SparkSession, base: str, feed_path: str | None = None,
-                  feed_format: str = "parquet") -> DataFrame:
+                  feed_format: str = "parquet", quarantine_path: str | None = None) -> DataFrame:
     """Loadable, de-duplicated feed lines with parsed dates (unloadable lines are quarantined).
 
+    Lines that can't load are written with their reason to ``quarantine_path``, by default
+    a fresh folder under the shared folder.
+
     The feed is the stored ``order_feed`` table unless ``feed_path`` names another
     file or folder; ``feed_format`` is ``"parquet"`` or ``"csv"`` (with a header row).
     """
-    return loaded_feed(spark, base, feed_path, feed_format)
+    loaded, quarantine = _feed(spark, base, feed_path, feed_format)
+    sinks.overwrite_table(quarantine, quarantine_path or work_path(spark, "feed_quarantine"))
+    return loaded
 
 
 def feed_quarantine(spark: SparkSession, base: str, feed_path: str | None = None,
@@ -123,15 +128,16 @@ def build_feed_tables(feed: DataFrame, experiment_name: str = "exp_a", offset_da
                          F.lit(None).cast("string").alias("device_type"),
                          F.col("registration_date").alias("created_at"))
     handles = keyed.select("user_name", "user_id")
-    products = ld.surrogate_keys(ld.product_dim(feed).where(F.col("product_name").isNotNull()),
-                                 ["product_name", "category", "price"], "product_id")
+    products = ld.surrogate_keys(ld.product_dim(feed), ["product_name", "category", "price"], "product_id")
     products = products.select("product_id", "product_name", "category", "price",
                                F.current_timestamp().cast("timestamp_ntz").alias("created_at"))
     facts = ld.transaction_fact(feed)
     user_ids = ld.resolve_keys(facts.select("user_name"), handles, "user_name", "user_id")
-    # One id per product name: names embed the unique feed line id.
-    product_ids = products.groupBy("product_name").agg(F.max("product_id").alias("product_id"))
-    transactions = (facts.join(user_ids, "user_name", "left").join(product_ids, "product_name", "left")
+    # Products without a category have no name and are told apart by price; both may be missing.
+    product_ids = products.groupBy(F.col("product_name").alias("_name"), F.col("price").alias("_price")).agg(
+        F.max("product_id").alias("product_id"))
+    same = F.col("product_name").eqNullSafe(F.col("_name")) & F.col("total_amount").eqNullSafe(F.col("_price"))
+    transactions = (facts.join(user_ids, "user_name", "left").join(product_ids, same, "left")
                     .select("transaction_id", "user_id", "product_id", "transaction_date", "quantity",
                             "total_amount", "session_id",
                             F.col("transaction_date").alias("created_at")))

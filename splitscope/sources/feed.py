@@ -3,7 +3,8 @@
 The feed is read with a declared schema. Its ``transaction_date`` text comes
 in three layouts; a line loads only when the whole text matches one of them
 and names a real calendar date and time. Exact repeated lines are dropped;
-lines that cannot load go to a quarantine output with the reason.
+lines that cannot load go to a quarantine output with the reason. A CSV line
+with a number that doesn't parse counts as malformed and can't load either.
 """
 
 from __future__ import annotations
@@ -43,20 +44,36 @@ def split_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(loaded, quarantine) from raw feed rows.
 
     loaded: one row per distinct loadable line, transaction_date parsed.
-    quarantine: the raw lines that failed, with ``reason``.
+    quarantine: the raw lines that failed, with ``reason`` and, for malformed ones, the
+    fields as sent in ``fields`` (JSON text).
     """
-    parsed = raw.select(*FEED_COLUMNS, parse_feed_timestamp(F.col("transaction_date")).alias("_ts"))
-    reason = (F.when(F.col("transaction_id").isNull(), "missing transaction_id")
+    if "_malformed" not in raw.columns:
+        raw = raw.withColumns({"_malformed": F.lit(""), "fields": F.lit(None).cast("string")})
+    parsed = raw.select(*FEED_COLUMNS, "_malformed", "fields", parse_feed_timestamp(F.col("transaction_date")).alias("_ts"))
+    reason = (F.when(F.col("_malformed") != "", F.concat(F.lit("malformed "), "_malformed"))
+              .when(F.col("transaction_id").isNull(), "missing transaction_id")
               .when(F.col("transaction_date").isNull(), "missing transaction_date")
               .when(F.col("_ts").isNull(), "unparseable transaction_date"))
     tagged = parsed.withColumn("reason", reason)
     loaded = (tagged.where(F.col("reason").isNull())
               .select(*FEED_COLUMNS, "_ts").distinct()
               .select(*FEED_COLUMNS[:-1], F.col("_ts").alias("transaction_date")))
-    quarantine = tagged.where(F.col("reason").isNotNull()).select(*FEED_COLUMNS, "reason")
+    quarantine = tagged.where(F.col("reason").isNotNull()).select(*FEED_COLUMNS, "reason", "fields")
     return loaded, quarantine
 
 
+def typed_fields(texts: DataFrame) -> DataFrame:
+    """Feed lines with all fields as text, cast to the feed's types.
+
+    Adds ``_malformed``, the names of fields that hold something else, and for such
+    lines ``fields``, the texts as JSON.
+    """
+    kinds = {f.name: f.dataType for f in SCHEMAS["order_feed"]}
+    bad = F.concat_ws(", ", *[F.when(F.col(c).isNotNull() & F.col(c).try_cast(kinds[c]).isNull(), c) for c in FEED_COLUMNS])
+    return texts.select(*[F.col(c).try_cast(kinds[c]).alias(c) for c in FEED_COLUMNS], bad.alias("_malformed"),
+                        F.when(bad != "", F.to_json(F.struct(*FEED_COLUMNS))).alias("fields"))
+
+
 def read_order_feed(spark: SparkSession, path: str, fmt: str = "parquet",
                     options: dict | None = None) -> tuple[DataFrame, DataFrame]:
     """Read the feed at ``path`` (Parquet or CSV with a header) and split it.
@@ -65,8 +82,9 @@ def read_order_feed(spark: SparkSession, path: str, fmt: str = "parquet",
     """
     reader = spark.read.schema(SCHEMAS["order_feed"])
     if fmt == "csv":
-        reader = (reader.option("header", "true").option("mode", "PERMISSIVE")
+        reader = (reader.schema(", ".join(f"{f.name} string" for f in SCHEMAS["order_feed"])).option("header", "true").option("mode", "PERMISSIVE")
                   .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    return split_feed(reader.format(fmt).load(path))
+    lines = reader.format(fmt).load(path)
+    return split_feed(typed_fields(lines) if fmt == "csv" else lines)

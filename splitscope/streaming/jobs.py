@@ -11,8 +11,8 @@ rows:
 - ``live_funnel`` / ``live_conversion_ztest``: de-duplication state holds one
   entry per (user, stage) or per converted user - bounded by users, not by
   events - and the small complete result is overwritten each batch;
-- ``live_daily_metrics``: de-duplicated member transactions are stored per
-  (month, batch) partition, and only the months a batch touches are recomputed.
+- ``live_daily_metrics``: each transaction is stored once, in a (month, batch)
+  partition, and only the months a batch touches are recomputed.
 
 The ``(spark, base)`` wrappers at the bottom run a job over a folder of stored
 tables until the available input is consumed and return the result table.
@@ -34,6 +34,8 @@ from splitscope.sources.tables import SCHEMAS, ShopTables, table_path
 
 DAILY_SCHEMA = "experiment_name string, group_name string, day date, orders bigint, buyers bigint, " \
     "revenue decimal(20,2)"
+ORDERS_SCHEMA = "transaction_id bigint, user_id bigint, day date, total_amount decimal(10,2), month date, batch_id bigint"
+ROWS_PER_FILE = 1_000_000
 FUNNEL_SCHEMA = "experiment_name string, group_name string, views bigint, add_to_cart bigint, " \
     "checkout bigint, purchases bigint"
 
@@ -145,47 +147,44 @@ def live_daily_metrics(transactions: DataFrame, nmembers: DataFrame, target: str
     """Maintain daily orders, buyers and revenue per experiment and group name in ``target``.
 
     Rows arriving more than ``max_delay_days`` after their transaction_date are
-    left out; others land on their own day. Copies are dropped with state kept
-    only within the watermark. Per (member, day) order counts and revenue of
-    each batch are stored under ``target/_facts`` partitioned by (month, batch);
-    a replayed batch overwrites its own partitions. The months a batch touches
-    are then recomputed from the facts and their partitions of ``target/daily``
-    replaced, so a late row updates its own (earlier) day.
+    left out; others land on their own day, whatever came before them. Orders are
+    stored once under ``target/_facts``, partitioned by (month, batch): copies share
+    their month, so an anti join with that month's earlier batches finds them, and a
+    replayed batch overwrites its own partitions. The months a batch touches are then
+    recomputed and their partitions of ``target/daily`` replaced.
     """
     spark = transactions.sparkSession
     facts_path = os.path.join(target, "_facts")
     daily_path = os.path.join(target, "daily")
     _ensure_table(spark, daily_path, DAILY_SCHEMA + ", month date")
-    on_time = transactions.where(
-        F.col("created_at") <= F.col("transaction_date") + F.make_dt_interval(F.lit(max_delay_days)))
-    # Watermarks need a zoned timestamp; the session time zone maps the zoneless value.
-    deduped = (on_time.withColumn("_event_time", F.col("transaction_date").cast("timestamp"))
-               .withWatermark("_event_time", f"{max_delay_days} days")
-               .dropDuplicatesWithinWatermark(["transaction_id"]))
-    rows = deduped.where(F.col("user_id").isNotNull()).select(
-        "user_id", F.to_date("transaction_date").alias("day"),
-        F.trunc("transaction_date", "month").alias("month"), "transaction_id", "total_amount")
+    _ensure_table(spark, facts_path, ORDERS_SCHEMA)
+    rows = transactions.where(
+        F.col("user_id").isNotNull()
+        & (F.col("created_at") <= F.col("transaction_date") + F.make_dt_interval(F.lit(max_delay_days)))).select(
+        "transaction_id", "user_id", F.to_date("transaction_date").alias("day"), "total_amount",
+        F.trunc("transaction_date", "month").alias("month"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Each transaction arrives here once (de-duplicated in state), so per-user daily
-        # counts and sums add up exactly across batches. Rolling up per (user, day)
-        # before joining members keeps a heavy buyer to one row per day.
-        per_user_day = batch.groupBy("user_id", "month", "day").agg(
-            F.count("*").alias("orders"), F.sum("total_amount").alias("revenue"))
-        staged = per_user_day.join(nmembers, "user_id").withColumn("batch_id", F.lit(batch_id)).persist()
-        # Months touched by one batch: bounded by the batch's time span plus the allowed delay.
-        months = [r["month"] for r in staged.select("month").distinct().collect()]
-        if months:
-            (staged.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        batch = batch.distinct().persist()
+        sizes = {r["month"]: r["count"] for r in batch.groupBy("month").count().collect()}
+        if sizes:
+            stored = batch.sparkSession.read.schema(ORDERS_SCHEMA).parquet(facts_path).where(F.col("month").isin(list(sizes)))
+            earlier = stored.where(F.col("batch_id") < batch_id).select("month", "transaction_id")
+            # A live stream mostly has one month: its rows are spread over as many files as they need.
+            part = F.pmod(F.xxhash64("transaction_id"), F.lit(1 + max(sizes.values()) // ROWS_PER_FILE))
+            (batch.join(earlier, ["month", "transaction_id"], "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
+             .repartition("month", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("month", "batch_id").parquet(facts_path))
-            facts = batch.sparkSession.read.parquet(facts_path).where(F.col("month").isin(months))
-            daily = facts.groupBy("experiment_name", "group_name", "month", "day").agg(
-                F.sum("orders").cast("long").alias("orders"),
-                F.count_distinct("user_id").alias("buyers"),
+            orders = batch.sparkSession.read.schema(ORDERS_SCHEMA).parquet(facts_path).where(F.col("month").isin(list(sizes)))
+            # One row per user and day before the join with members: a heavy buyer stays small.
+            per_user_day = orders.groupBy("user_id", "month", "day").agg(
+                F.count("*").alias("orders"), F.sum("total_amount").alias("revenue"))
+            daily = per_user_day.join(nmembers, "user_id").groupBy("experiment_name", "group_name", "month", "day").agg(
+                F.sum("orders").cast("long").alias("orders"), F.count("*").alias("buyers"),
                 F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(20,2)").alias("revenue"))
             (daily.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("month").parquet(daily_path))
-        staged.unpersist()
+        batch.unpersist()
 
     _run(rows.writeStream.foreachBatch(write_batch), checkpoint)
 

@@ -1,10 +1,9 @@
-"""Ordered positions and bounded broadcasts against brute force."""
+"""Ordered positions and exact quantiles against brute force."""
 
 import random
 
 import pytest
 
-from splitscope.operators.members import bounded_broadcast
 from splitscope.operators.ranking import exact_quantiles, ordered_positions
 
 
@@ -51,10 +50,3 @@ def test_exact_quantiles_with_ties(spark):
     assert (got["x"].q1, got["x"].med, got["x"].p90) == (pytest.approx(q(0.25)), pytest.approx(q(0.5)),
                                                          pytest.approx(q(0.9)))
     assert (got["y"].n, got["y"].q1, got["y"].p90) == (1, 3.0, 3.0)
-
-
-def test_bounded_broadcast_falls_back_above_bound(spark):
-    small, big = spark.range(5), spark.range(50)
-    assert "broadcast" in bounded_broadcast(small, 10)._jdf.queryExecution().analyzed().toString()
-    kept = bounded_broadcast(big, 10)
-    assert kept is big

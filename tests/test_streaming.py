@@ -2,6 +2,8 @@
 
 import os
 import tempfile
+from datetime import datetime
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -104,3 +106,18 @@ def test_live_daily_metrics_equal_batch(spark, data_root, scratch):
     ok, why = same_rows(got.collect(), want)
     assert ok, why
 
+
+def test_an_order_dated_ahead_hides_no_later_ones(spark, scratch):
+    # Orders made up for the test: one dated a year ahead, then ordinary ones and a copy, with a restart between.
+    def order(number, day):
+        return (number, 1, 5, day, 1, Decimal("2.50"), None, datetime(2024, 3, 1))
+
+    live = os.path.join(scratch, "shop_transactions.parquet")
+    nm = spark.createDataFrame([("e", 1, "control")], "experiment_name string, user_id bigint, group_name string")
+    early, ahead = datetime(2024, 2, 28), datetime(2025, 3, 1)
+    for rows in ([order(1, ahead)], [order(2, early)], [order(2, early), order(3, early)]):
+        spark.createDataFrame(rows, SCHEMAS["shop_transactions"]).coalesce(1).write.mode("append").parquet(live)
+        jobs.live_daily_metrics(jobs.stream_table(spark, scratch, "shop_transactions"), nm,
+                                os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    got = spark.read.parquet(os.path.join(scratch, "out", "daily")).select("day", "orders", "buyers", "revenue").collect()
+    assert sorted(map(tuple, got)) == [(early.date(), 2, 1, Decimal("5.00")), (ahead.date(), 1, 1, Decimal("2.50"))]
