@@ -4,20 +4,24 @@ Lines are normalised (case, digits, punctuation and white space don't count)
 and hashed. A line that many different documents of one host hold is
 boilerplate and is removed; a document that loses most of its text that way is
 rejected. Copies of one document shouldn't turn its text into boilerplate, so
-documents are told apart by the smallest hash of their other lines, which copies
-share.
+near copies are found first and count as one document. Two documents are near
+copies if the lines that they don't share still read alike: an edited line does,
+the own text of two pages with the same frame doesn't.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitscope.llm.shingles import line_hashes, list_column, shingle_hashes, text_slices, word_hashes
+from splitscope.llm.shingles import (line_hashes, list_column, shingle_hashes, smallest_hashes, text_slices, word_codes,
+                                     word_hashes)
 from splitscope.session import reliable_checkpoint
 
 SYMBOLS = "#*$%&|<>"
@@ -25,7 +29,9 @@ _SPACES = " \t\n\v\f\r"
 #: Byte values that don't count in a normalised line: all of ASCII but letters.
 _NO_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 _MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-             "line_hashes array<long>, line_numbers array<int>, line_sizes array<int>")
+             "line_hashes array<long>, line_numbers array<int>, line_sizes array<int>, keys array<long>, codes binary")
+#: Keys by which near copies meet. If 30 % of the windows are a text's own, one key in 12 is among them in 99 of 100 cases.
+_KEYS = 12
 
 
 def _per_text(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -74,7 +80,9 @@ def measure_documents(docs: DataFrame, host: str = "source") -> DataFrame:
                                                               repeated_words(windows, offsets, word_offsets))]
                 columns += [list_column(lines.hashes, lines.offsets, pa.int64()),
                             list_column(lines.numbers, lines.offsets, pa.int32()),
-                            list_column(lines.sizes, lines.offsets, pa.int32())]
+                            list_column(lines.sizes, lines.offsets, pa.int32()),
+                            list_column(*smallest_hashes(windows, offsets, _KEYS), pa.int64()),
+                            word_codes(texts, words, word_offsets)]
                 yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:3], *names])
 
     names = [part.strip().split()[0] for part in _MEASURES.split(", ")]
@@ -82,6 +90,46 @@ def measure_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     return source.mapInArrow(measure, f"{kinds}, {_MEASURES}")
 
 
+def near_copies(one: bytes, other: bytes) -> bool:
+    """Whether two texts, given by their word codes, are edited copies of each other.
+
+    Lines that both hold are set aside. The rest must agree in half of its pairs of
+    neighbouring words, or be less than 2 % of the texts.
+    """
+    a, b = Counter(one.split(b"\0")), Counter(other.split(b"\0"))
+    rest = [a - b, b - a]
+    size = 2 if sum(len(x) * n for lines in rest for x, n in lines.items()) < 5000 else 3  # codes repeat in long texts
+    runs = []
+    for lines in rest:
+        found = Counter()
+        for line, n in lines.items():
+            line = b"\0" + line + b"\0"
+            for k in range(max(len(line) - size + 1, 1)):
+                found[line[k:k + size]] += n
+        runs.append(found)
+    total = runs[0].total() + runs[1].total()
+    different = total - 2 * (runs[0] & runs[1]).total()
+    return 2 * different <= total or 50 * different < len(one) + len(other)
+
+
+def find_near_copies(measured: DataFrame) -> DataFrame:
+    """``row, original``: rows of ``measure_documents`` that are copies of an earlier row of their host, and that row."""
+    keys = measured.select("row", F.explode("keys").alias("key"), "host").select("row", F.xxhash64("key", "host").alias("key"))
+    firsts = (keys.groupBy("key").agg(F.min("row").alias("original"), F.count(F.lit(1)).alias("rows"))
+              .where("rows > 1").drop("rows"))
+    pairs = keys.join(firsts, "key").where("row > original").select("row", "original").distinct()
+    texts = measured.select("row", "codes")
+
+    @F.pandas_udf("boolean")
+    def alike(one: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series([near_copies(a, b) for a, b in zip(one, other)], dtype=bool)
+
+    return (pairs.alias("p").join(texts.alias("a"), F.col("p.row") == F.col("a.row"))
+            .join(texts.alias("b"), F.col("p.original") == F.col("b.row"))
+            .where(alike("a.codes", "b.codes"))
+            .groupBy(F.col("p.row").alias("row")).agg(F.min("p.original").alias("original")))
+
+
 def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat_percent: int = 50,
                     max_documents: int = 20, min_left_percent: int = 30) -> DataFrame:
     """One row per document with its measures, its boilerplate lines and the verdict ``kept``.
@@ -89,18 +137,18 @@ def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 50,
     ``base_failed`` marks fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` of them in repeated three-word windows. A line counts as
     boilerplate if more than ``max_documents`` different documents of its host hold
-    it (documents without a host form one); a document is also rejected if less than
+    it (near copies count as one, documents without a host form one); a document is also rejected if less than
     ``min_left_percent`` of its letters remain without such lines. Null and empty
     texts fail. ``boilerplate_lines`` are line numbers from 0. Rows that repeat an id
     and its text stay and get equal verdicts.
     """
     measured = reliable_checkpoint(measure_documents(docs, host).withColumn("row", F.monotonically_increasing_id()))
-    lines = measured.select("row", "host", F.slice(F.array_sort(F.array_distinct("line_hashes")), 1, 2).alias("lowest"),
-                            F.explode(F.arrays_zip("line_hashes", "line_numbers", "line_sizes")).alias("line"))
-    looks = F.when(F.col("lowest")[0] == F.col("line.line_hashes"), F.get("lowest", F.lit(1))).otherwise(F.col("lowest")[0])
-    lines = lines.select("row", "host", looks.alias("looks"), F.col("line.line_hashes").alias("hash"),
+    lines = measured.select("row", "host", F.explode(F.arrays_zip("line_hashes", "line_numbers", "line_sizes")).alias("line"))
+    lines = lines.select("row", "host", F.col("line.line_hashes").alias("hash"),
                          F.struct("line.line_numbers", "line.line_sizes").alias("line"))
-    frequent = (lines.groupBy("host", "hash").agg(F.count_distinct("looks").alias("documents"))
+    documents = measured.select("row", "host", "line_hashes").join(find_near_copies(measured), "row", "left").select(
+        F.coalesce("original", "row").alias("document"), "host", F.explode("line_hashes").alias("hash"))
+    frequent = (documents.groupBy("host", "hash").agg(F.count_distinct("document").alias("documents"))
                 .where(F.col("documents") > max_documents)
                 .select(F.col("host").alias("_host"), F.col("hash").alias("_hash")))
     found = (lines.join(frequent, (F.col("hash") == F.col("_hash")) & F.col("host").eqNullSafe(F.col("_host")), "left_semi")

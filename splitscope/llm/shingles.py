@@ -147,6 +147,33 @@ def line_hashes(texts: pa.Array, ignored: np.ndarray = _SPACE) -> Lines:
     return Lines(hashes[full], numbers[full], words[full], sizes[full], np.searchsorted(starts[full], offsets))
 
 
+def word_codes(texts: pa.Array, words: np.ndarray, word_offsets: np.ndarray) -> pa.Array:
+    """Each text as one byte (1 to 255) per word, from its words' hashes, with a zero byte before every line that has words."""
+    data, offsets = _buffer(texts)
+    inside = ~_SPACE[data]
+    first = np.zeros(len(data), dtype=bool)
+    first[1:] = ~inside[:-1]
+    first[offsets[:-1][offsets[:-1] < len(data)]] = True
+    line = np.cumsum(data == 10)[first & inside]
+    opens = np.ones(len(words), dtype=bool)
+    opens[1:] = line[1:] != line[:-1]
+    opens[word_offsets[:-1][word_offsets[:-1] < len(words)]] = True
+    lines = np.concatenate([[0], np.cumsum(opens)])
+    codes = np.zeros(len(words) + lines[-1], np.uint8)
+    codes[np.arange(len(words)) + lines[1:]] = words % np.uint64(255) + np.uint64(1)
+    ends = (word_offsets + lines[word_offsets]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(codes)])
+
+
+def smallest_hashes(hashes: np.ndarray, offsets: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest hash of each text in each of ``parts`` classes of hashes, and the offsets of each text's hashes."""
+    texts = len(offsets) - 1
+    found = np.full(texts * parts, np.iinfo(np.uint64).max, np.uint64)
+    np.minimum.at(found, np.repeat(np.arange(texts), np.diff(offsets)) * parts + (hashes % np.uint64(parts)).astype(np.int64), hashes)
+    full = found != np.iinfo(np.uint64).max
+    return found[full], np.concatenate([[0], np.cumsum(full)])[::parts]
+
+
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``size`` words, and the offsets of each text's shingles.
 

@@ -102,6 +102,18 @@ def test_boilerplate_lines_go_and_depleted_documents_too(make):
     assert left == {**{i: prose(i, 90) for i in range(30)}, 60: notice}
 
 
+def test_edited_copies_do_not_become_boilerplate(make):
+    rows = []
+    for group in range(3):
+        base = [prose(1000 * group + k, 12).split() for k in range(8)]
+        for copy in range(1000):
+            text = [list(line) for line in base]
+            text[copy % 8][copy // 8 % 12] = f"edit{copy}"
+            rows.append((len(rows), "\n".join(map(" ".join, text)), "host", "en"))
+    left = {r["doc_id"]: r["text"] for r in quality_rules.keep_good_documents(make(*rows)).collect()}
+    assert left == {r[0]: r[1] for r in rows}
+
+
 def test_later_repeated_passages_go(make):
     shared = "\n".join(prose(i, 20) for i in range(4))
     rows = [(1, f"first\n{shared}\nend"), (2, f"{prose(8, 60)}\n{shared}"), (3, prose(9, 60)), (4, shared), (5, f"{prose(5, 20)}\n{prose(5, 20)}")]
