@@ -114,6 +114,13 @@ def test_edited_copies_do_not_become_boilerplate(make):
     assert left == {r[0]: r[1] for r in rows}
 
 
+def test_a_long_block_on_many_pages_is_boilerplate(make):
+    block = "\n".join(prose(500 + k, 8) for k in range(40))
+    own = {i: "\n".join(prose(1000 + 3 * i + k, 8) for k in range(3)) for i in range(100)}
+    rows = quality_rules.judge_documents(make(*[(i, f"{text}\n{block}", "host", "en") for i, text in own.items()])).collect()
+    assert all(r["boilerplate_lines"] == list(range(3, 43)) and not r["kept"] for r in rows)
+
+
 def test_later_repeated_passages_go(make):
     shared = "\n".join(prose(i, 20) for i in range(4))
     rows = [(1, f"first\n{shared}\nend"), (2, f"{prose(8, 60)}\n{shared}"), (3, prose(9, 60)), (4, shared), (5, f"{prose(5, 20)}\n{prose(5, 20)}")]
