@@ -131,13 +131,14 @@ def find_near_copies(measured: DataFrame) -> DataFrame:
 
 
 def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat_percent: int = 50,
-                    max_documents: int = 20, min_left_percent: int = 30) -> DataFrame:
+                    max_documents: int = 10, max_percent: int = 5, min_left_percent: int = 30) -> DataFrame:
     """One row per document with its measures, its boilerplate lines and the verdict ``kept``.
 
     ``base_failed`` marks fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` of them in repeated three-word windows. A line counts as
-    boilerplate if more than ``max_documents`` different documents of its host hold
-    it (near copies count as one, documents without a host form one); a document is also rejected if less than
+    boilerplate if more than ``max_percent`` of its host's different documents, and
+    more than ``max_documents``, hold it (near copies count as one, documents without
+    a host form one), so a host's size doesn't change the outcome; a document is also rejected if less than
     ``min_left_percent`` of its letters remain without such lines. Null and empty
     texts fail. ``boilerplate_lines`` are line numbers from 0. Rows that repeat an id
     and its text stay and get equal verdicts.
@@ -146,11 +147,15 @@ def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 50,
     lines = measured.select("row", "host", F.explode(F.arrays_zip("line_hashes", "line_numbers", "line_sizes")).alias("line"))
     lines = lines.select("row", "host", F.col("line.line_hashes").alias("hash"),
                          F.struct("line.line_numbers", "line.line_sizes").alias("line"))
-    documents = measured.select("row", "host", "line_hashes").join(find_near_copies(measured), "row", "left").select(
-        F.coalesce("original", "row").alias("document"), "host", F.explode("line_hashes").alias("hash"))
-    frequent = (documents.groupBy("host", "hash").agg(F.count_distinct("document").alias("documents"))
+    copies = reliable_checkpoint(find_near_copies(measured))
+    documents = measured.where(F.size("line_hashes") > 0).select("row", "host", "line_hashes").join(copies, "row", "left").select(
+        F.coalesce("original", "row").alias("document"), "host", "line_hashes")
+    hosts = documents.groupBy(F.col("host").alias("_host")).agg(F.count_distinct("document").alias("all_documents"))
+    frequent = (documents.select("document", "host", F.explode("line_hashes").alias("_hash"))
+                .groupBy("host", "_hash").agg(F.count_distinct("document").alias("documents"))
                 .where(F.col("documents") > max_documents)
-                .select(F.col("host").alias("_host"), F.col("hash").alias("_hash")))
+                .join(hosts, F.col("host").eqNullSafe(F.col("_host")))
+                .where(100 * F.col("documents") > max_percent * F.col("all_documents")).select("_host", "_hash"))
     found = (lines.join(frequent, (F.col("hash") == F.col("_hash")) & F.col("host").eqNullSafe(F.col("_host")), "left_semi")
              .groupBy("row").agg(F.collect_list("line").alias("boilerplate")))
     size = F.aggregate("line_sizes", F.lit(0).cast("long"), lambda total, x: total + x)

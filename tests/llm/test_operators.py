@@ -121,6 +121,12 @@ def test_a_long_block_on_many_pages_is_boilerplate(make):
     assert all(r["boilerplate_lines"] == list(range(3, 43)) and not r["kept"] for r in rows)
 
 
+def test_lines_of_few_pages_stay_on_a_large_host(make):
+    rows = [(i, f"{prose(i, 60)}\n{'read more' if i % 40 == 0 else 'own' + 'x' * i}\nall pages", "host", "en") for i in range(1200)]
+    found = {r["doc_id"]: r["boilerplate_lines"] for r in quality_rules.judge_documents(make(*rows)).collect()}
+    assert found == {i: [2] for i in range(1200)}
+
+
 def test_later_repeated_passages_go(make):
     shared = "\n".join(prose(i, 20) for i in range(4))
     rows = [(1, f"first\n{shared}\nend"), (2, f"{prose(8, 60)}\n{shared}"), (3, prose(9, 60)), (4, shared), (5, f"{prose(5, 20)}\n{prose(5, 20)}")]
