@@ -1,6 +1,7 @@
 """Scan texts for secrets and remove false findings with a random forest.
 
-Every long run of key characters with a digit is a candidate. A forest trained
+Every long run of key characters with a digit is a candidate, and so is every
+value assigned to a name such as password or api_key. A forest trained
 from labelled findings tells secrets from commit hashes, card numbers, file
 names and the like, by the candidate's length, changes between kinds of
 characters and share of dictionary words, and by the path and the words around
@@ -17,8 +18,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Runs of 12 or more key characters, at least one a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/=_-]*+[0-9])[A-Za-z0-9+/=_-]{12,}+"
+_NAME = (r"(?i:passw(?:or)?d|passphrase|passwd|pwd|secret|token|credential|(?:api|access|private|auth|encryption|signing)[_-]?key"
+         r"|auth(?![a-z]))[A-Za-z0-9_.-]{0,24}[\"'\]]{0,2}")
+_ASSIGNED = _NAME + r"(?:[ \t]{0,4}:[ \t]{0,4}\w{1,20})?[ \t]{0,8}[:=]{1,3}>?[ \t]{0,8}"
+#: Text in one kind of quotes, up to the closing one; a backslash escapes.
+_QUOTED = "|".join(rf"(?<={_ASSIGNED}{q})(?=[^{q}\n])[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+){{0,99}}+" for q in "\"'`")
+_BARE = rf"(?<={_ASSIGNED})[^\s\"'`:=>][^\s\"'`]*(?<![,;)])"
+#: Values of any length assigned to a credential's name, and runs of 12 or more key characters, at least one a digit.
+#: An equals sign belongs to a run only as padding at its end.
+CANDIDATE = (rf"(?<=[=:>\"'` \t])(?<=[=:>][ \t]{{0,8}}[\"'`]?)(?:{_QUOTED}|{_BARE})"
+             r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+(?:={1,2}(?![\"'`]?[A-Za-z0-9+/=_-]))?+")
 CONTEXT_CHARS = 60
 SECRET_WORDS = ("access", "api", "auth", "bearer", "credential", "key", "passwd", "password", "private", "pwd", "secret",
                 "token")
@@ -42,10 +51,14 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     found = docs.select("doc_id", F.col(path).cast("string").alias("path"), F.col("text").cast("string").alias("text")).where(
         F.col("text").rlike(CANDIDATE))
     pieces = found.select("doc_id", "path", F.split("text", CANDIDATE, -1).alias("between"),
-                          F.posexplode(F.regexp_extract_all("text", F.lit(CANDIDATE), 0)).alias("number", "candidate"))
-    return pieces.select("doc_id", "path", "number", "candidate",
-                         F.expr(f"right(between[number], {CONTEXT_CHARS})").alias("before"),
-                         F.expr(f"left(between[number + 1], {CONTEXT_CHARS})").alias("after"))
+                          F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found"))
+    # A name, a sign, a value and a space are 6 characters at least, so 10 earlier candidates fill the context.
+    context = f"""transform(found, (candidate, i) -> struct(i AS number, candidate,
+        right(concat(array_join(transform(slice(found, greatest(i - 9, 1), least(i, 10)),
+                                          (x, k) -> concat(between[greatest(i - 10, 0) + k], x)), ''), between[i]),
+              {CONTEXT_CHARS}) AS before,
+        left(between[i + 1], {CONTEXT_CHARS}) AS after))"""
+    return pieces.select("doc_id", "path", F.inline(F.expr(context)))
 
 
 def _words_in(text: Column, words: Sequence[str]) -> Column:

@@ -210,6 +210,18 @@ def test_secret_forest_on_held_out_findings(spark, make):
     assert {r["doc_id"]: r["is_secret"] for r in secret_scan.scan_secrets(docs, forest).collect()} == {1: True, 2: False}
 
 
+def test_values_of_credential_names_are_candidates(make):
+    """The credentials are made up for this test."""
+    texts = {'password = "hunter2pass"': "hunter2pass", 'password = "correct-horse-battery"': "correct-horse-battery",
+             "token: abcdefghijklmnopqrstuvwxyz": "abcdefghijklmnopqrstuvwxyz", "SECRET_KEY=AB12cd34EF56gh78": "AB12cd34EF56gh78",
+             "login(pwd='a b\\'c!', x)": "a b\\'c!", 'db_password: str = "x"': "x", "f(api_key=k#9,)": "k#9",
+             "see 0123456789abcdef==": "0123456789abcdef==", '{"auth_token": "ü&="}': "ü&="}
+    rows = secret_scan.find_candidates(make(*enumerate(texts))).collect()
+    found = {(r["doc_id"], r["candidate"]): r["before"] for r in rows}
+    for number, (text, value) in enumerate(texts.items()):
+        assert found[number, value] == text[:text.index(value)]
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_odd_and_empty_tables(spark, odd, empty):
     docs = odd.where("false") if empty else odd.withColumn("text_hash", F.lit(1)).withColumn("row", F.lit(2))
