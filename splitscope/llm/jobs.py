@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitscope.llm import decontamination, html_text, language_model, line_dedup, ngram_join, piece_tokens, quality_rules, url_filter
+from splitscope.llm import (decontamination, html_text, language_model, line_dedup, middle_infill, ngram_join, piece_tokens, quality_rules,
+                            ranked_search, url_filter)
 from splitscope.session import share_package
 
 URL_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -71,3 +72,17 @@ def text_scores(spark: SparkSession, base: str) -> DataFrame:
     docs = read(spark, base, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     return language_model.score_documents(docs.withColumn("held_out", held_out), docs.where(~held_out))
+
+
+def infilled_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document reordered for fill-in-the-middle training, as digests of the output and of the text restored from it."""
+    cut = middle_infill.fill_in_middle(read(spark, base, "documents"))
+    restored = middle_infill.restore_text(F.col("output"), F.col("form"))
+    return cut.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                      F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                      F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
+
+
+def documents_for_items(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 documents that rank highest for each benchmark item."""
+    return ranked_search.search(read(spark, base, "documents"), read(spark, base, "benchmark"), 50)

@@ -80,15 +80,15 @@ def _buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, lower: bool = True, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of a slice in order, and the offsets of each text's words.
 
-    ``lower`` folds A-Z only.
+    ``lower`` folds A-Z only; ``separators`` marks the byte values between words.
     """
     data, offsets = _buffer(texts)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    inside = ~_SPACE[data]
+    inside = ~separators[data]
     first = np.zeros(len(data), dtype=bool)
     first[1:] = ~inside[:-1]
     first[offsets[:-1][offsets[:-1] < len(data)]] = True
