@@ -16,11 +16,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from splitscope.plans import cohorts, decisions, experiments, funnels, loading, outputs, quality, reports
+from splitscope.plans import cohorts, decisions, experiments, funnels, insights, loading, outputs, quality, reports
 from splitscope.session import build_session
 from splitscope.streaming import jobs as streaming
 
-_MODULES = [experiments, cohorts, funnels, quality, decisions, loading, outputs, reports, streaming]
+_MODULES = [experiments, cohorts, funnels, insights, quality, decisions, loading, outputs, reports, streaming]
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

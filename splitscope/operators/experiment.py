@@ -66,6 +66,15 @@ def _arm(name: str) -> Column:
     return F.col("group_name") == F.lit(name)
 
 
+def _mean_revenue(arm: Column) -> Column:
+    """Zero-filled mean revenue of an arm, NULL if it is empty.
+
+    Cents are summed exactly and divided once, so that arms of equal revenues have equal means.
+    """
+    cents = F.coalesce(F.sum(F.when(arm, F.col("total_revenue"))) * 100, F.lit(0)).cast("double")
+    return F.when(F.count_if(arm) > 0, cents / F.count_if(arm) / 100.0)
+
+
 def group_moments(metrics: DataFrame, by: Sequence[str] = ("experiment_name",),
                   control: str = CONTROL, treatment: str = TREATMENT) -> DataFrame:
     """Per ``by`` key: sizes, conversions and zero-filled revenue moments of both arms.
@@ -81,8 +90,8 @@ def group_moments(metrics: DataFrame, by: Sequence[str] = ("experiment_name",),
         F.count_if(t).alias("n_t"),
         F.coalesce(F.sum(F.when(c, F.col("converted"))), F.lit(0)).cast("long").alias("x_c"),
         F.coalesce(F.sum(F.when(t, F.col("converted"))), F.lit(0)).cast("long").alias("x_t"),
-        F.avg(F.when(c, rev0)).alias("m_c"),
-        F.avg(F.when(t, rev0)).alias("m_t"),
+        _mean_revenue(c).alias("m_c"),
+        _mean_revenue(t).alias("m_t"),
         F.var_samp(F.when(c, rev0)).alias("v_c"),
         F.var_samp(F.when(t, rev0)).alias("v_t"),
     ))

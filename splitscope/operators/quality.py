@@ -183,3 +183,18 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def purchase_reconciliation(transactions: DataFrame, events: DataFrame) -> DataFrame:
+    """Users, products and times at which the number of orders differs from that of purchase events.
+
+    Conversion is counted from orders and the funnel from events, so both should
+    agree. Guests and unknown products take part; repeated rows count once.
+    """
+    orders = transactions.select("transaction_id", "user_id", "product_id", F.col("transaction_date").alias("purchased_at"))
+    bought = events.where(F.col("event_type") == "purchase").select(
+        "event_id", "user_id", "product_id", F.col("event_timestamp").alias("purchased_at"))
+    keys = ("user_id", "product_id", "purchased_at")
+    both = (orders.dropDuplicates(["transaction_id"]).select(*keys, F.lit(1).alias("order"), F.lit(0).alias("event"))
+            .unionAll(bought.dropDuplicates(["event_id"]).select(*keys, F.lit(0), F.lit(1))))
+    return both.groupBy(*keys).agg(F.sum("order").alias("orders"), F.sum("event").alias("purchase_events")).where("orders <> purchase_events")

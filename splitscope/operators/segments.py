@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitscope.operators.experiment import CONTROL, TREATMENT
+from splitscope.operators.members import distinct_transactions
 
 SEGMENT_COLUMNS = ("device_type", "country")
 
@@ -51,3 +52,26 @@ def segment_lift(seg_metrics: DataFrame) -> DataFrame:
     return agg.where((F.col("_c") > 0) & (F.col("_t") > 0)).select(
         "experiment_name", "segment_value", "control_conversion", "treatment_conversion",
         F.when(c == 0, F.lit(0.0)).otherwise((t - c) / c * 100.0).alias("lift_pct"))
+
+
+def revenue_lift_by_category(members: DataFrame, transactions: DataFrame, products: DataFrame, control: str = CONTROL,
+                             treatment: str = TREATMENT) -> DataFrame:
+    """Revenue per user by product category in both arms; a category's differences add up to the whole effect.
+
+    Orders of unknown products and of products without a category form one
+    category, NULL. Revenue is divided by all members of an arm, buyers or not.
+    Orders are summed by user and category before they meet the members.
+    """
+    arms = members.where(F.col("group_name").isin(control, treatment)).select("experiment_name", "user_id", "group_name")
+    spent = (distinct_transactions(transactions, "user_id", "product_id", "total_amount").where("user_id IS NOT NULL")
+             .join(products.select("product_id", "category"), "product_id", "left")
+             .groupBy("user_id", "category").agg(F.sum("total_amount").alias("amount")))
+    is_control = F.col("group_name") == control
+    sizes = arms.groupBy("experiment_name").agg(F.count_if(is_control).alias("n_c"), F.count_if(~is_control).alias("n_t")).where("n_c > 0 AND n_t > 0")
+    sums = arms.join(spent, "user_id").groupBy("experiment_name", "category").agg(
+        *[F.coalesce(F.sum(F.when(arm, F.col("amount"))), F.lit(0)).cast("double").alias(name) for name, arm in (("s_c", is_control), ("s_t", ~is_control))])
+    c, t = F.col("control_revenue_per_user"), F.col("treatment_revenue_per_user")
+    found = sums.join(sizes, "experiment_name").select(
+        "experiment_name", "category", (F.col("s_c") / F.col("n_c")).alias("control_revenue_per_user"),
+        (F.col("s_t") / F.col("n_t")).alias("treatment_revenue_per_user"))
+    return found.withColumn("difference", t - c).withColumn("lift_percentage", F.when(c == 0, 0.0).otherwise(100 * F.col("difference") / c))

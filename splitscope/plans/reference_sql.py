@@ -43,8 +43,10 @@ mom AS (
          count(*) FILTER (WHERE group_name = 'treatment') AS n_t,
          coalesce(sum(converted) FILTER (WHERE group_name = 'control'), 0) AS x_c,
          coalesce(sum(converted) FILTER (WHERE group_name = 'treatment'), 0) AS x_t,
-         avg(coalesce(total_revenue, 0)::DOUBLE) FILTER (WHERE group_name = 'control') AS m_c,
-         avg(coalesce(total_revenue, 0)::DOUBLE) FILTER (WHERE group_name = 'treatment') AS m_t,
+         (sum(coalesce(total_revenue, 0) * 100) FILTER (WHERE group_name = 'control'))::DOUBLE
+           / count(*) FILTER (WHERE group_name = 'control') / 100 AS m_c,
+         (sum(coalesce(total_revenue, 0) * 100) FILTER (WHERE group_name = 'treatment'))::DOUBLE
+           / count(*) FILTER (WHERE group_name = 'treatment') / 100 AS m_t,
          var_samp(coalesce(total_revenue, 0)::DOUBLE) FILTER (WHERE group_name = 'control') AS v_c,
          var_samp(coalesce(total_revenue, 0)::DOUBLE) FILTER (WHERE group_name = 'treatment') AS v_t
   FROM um GROUP BY experiment_name
@@ -723,6 +725,168 @@ SELECT experiment_name, group_name, transaction_date::DATE AS day, count(DISTINC
 FROM nm JOIN t USING (user_id) GROUP BY ALL"""
 
 
+_STARTS = """
+orders AS (
+  SELECT DISTINCT transaction_id, user_id, product_id, total_amount, transaction_date FROM shop_transactions
+),
+starts AS (
+  SELECT a.experiment_name, a.user_id, g.group_name, min(a.assigned_at) AS start
+  FROM user_assignments a JOIN users u ON u.user_id = a.user_id JOIN experiment_groups g ON g.group_id = a.group_id
+  WHERE a.experiment_name IS NOT NULL AND a.assigned_at IS NOT NULL GROUP BY ALL
+),
+firsts AS (
+  SELECT s.*, (SELECT min(transaction_date) FROM orders o WHERE o.user_id = s.user_id AND o.transaction_date >= s.start) AS bought
+  FROM starts s
+)"""
+
+EXPERIMENT_TIMELINE_SQL = f"""WITH {_STARTS},
+arms AS (SELECT * FROM firsts WHERE group_name IN ('control', 'treatment')),
+days AS (SELECT experiment_name, start::DATE AS day FROM arms UNION
+         SELECT experiment_name, bought::DATE FROM arms WHERE bought IS NOT NULL),
+src AS (
+  SELECT d.experiment_name, d.day,
+         count(*) FILTER (WHERE group_name = 'control' AND start::DATE <= day) AS n_c,
+         count(*) FILTER (WHERE group_name = 'treatment' AND start::DATE <= day) AS n_t,
+         count(*) FILTER (WHERE group_name = 'control' AND bought::DATE <= day) AS x_c,
+         count(*) FILTER (WHERE group_name = 'treatment' AND bought::DATE <= day) AS x_t
+  FROM days d JOIN arms USING (experiment_name) GROUP BY ALL
+),
+zt AS (SELECT experiment_name, day, n_c, n_t, x_c, x_t, {_ztest_select('n_c', 'n_t', 'x_c', 'x_t')})
+SELECT *, p_value < 0.05 AS significant FROM (
+  SELECT experiment_name, day, n_c AS control_users, n_t AS treatment_users, x_c AS control_buyers, x_t AS treatment_buyers,
+         lift AS lift_percentage, z AS z_statistic, CASE WHEN se = 0 THEN 1.0 ELSE {_normal_p('z')} END AS p_value FROM zt)"""
+
+PRIOR_ADJUSTED_REVENUE_TEST_SQL = f"""WITH {_STARTS},
+spent AS (
+  SELECT s.experiment_name, s.group_name,
+         coalesce(sum(total_amount) FILTER (WHERE transaction_date < start), 0)::DOUBLE AS x,
+         coalesce(sum(total_amount) FILTER (WHERE transaction_date >= start), 0)::DOUBLE AS y
+  FROM starts s LEFT JOIN orders o ON o.user_id = s.user_id
+  WHERE group_name IN ('control', 'treatment') GROUP BY s.experiment_name, s.group_name, s.user_id
+),
+slopes AS (
+  SELECT experiment_name, avg(x) AS mx, CASE WHEN var_samp(x) = 0 THEN 0 ELSE covar_samp(x, y) / var_samp(x) END AS theta
+  FROM spent GROUP BY ALL
+),
+adjusted AS (SELECT *, y - theta * (x - mx) AS r FROM spent JOIN slopes USING (experiment_name)),
+mom AS (
+  SELECT experiment_name, any_value(theta) AS theta,
+         CASE WHEN var_samp(y) = 0 THEN 0 ELSE 1 - var_samp(r) / var_samp(y) END AS variance_reduction,
+         count(*) FILTER (WHERE group_name = 'control') AS n_c, count(*) FILTER (WHERE group_name = 'treatment') AS n_t,
+         avg(r) FILTER (WHERE group_name = 'control') AS m_c, avg(r) FILTER (WHERE group_name = 'treatment') AS m_t,
+         var_samp(r) FILTER (WHERE group_name = 'control') AS v_c, var_samp(r) FILTER (WHERE group_name = 'treatment') AS v_t
+  FROM adjusted GROUP BY ALL HAVING n_c > 1 AND n_t > 1
+){_WELCH_BODY}
+SELECT experiment_name, theta, variance_reduction, control_avg_revenue AS control_adjusted_revenue,
+       treatment_avg_revenue AS treatment_adjusted_revenue, t_statistic, p_value, statistically_significant AS significant
+FROM welch_full JOIN mom USING (experiment_name)"""
+
+TIME_TO_FIRST_PURCHASE_SQL = f"""WITH {_STARTS},
+waits AS (
+  SELECT experiment_name, group_name, bought,
+         floor(epoch(coalesce(bought, TIMESTAMP '2026-01-01') - start) / 86400)::INTEGER AS day
+  FROM firsts WHERE start < TIMESTAMP '2026-01-01'
+),
+rows AS (
+  SELECT w.experiment_name, w.group_name, w.day, count(DISTINCT w.rowid) FILTER (WHERE w.bought IS NOT NULL) AS buyers,
+         (SELECT count(*) FROM waits v WHERE v.experiment_name = w.experiment_name AND v.group_name = w.group_name AND v.day >= w.day) AS at_risk
+  FROM (SELECT *, row_number() OVER () AS rowid FROM waits) w GROUP BY ALL HAVING buyers > 0
+)
+SELECT experiment_name, group_name, day, at_risk, buyers,
+       100 * (1 - (SELECT product(1 - r2.buyers / r2.at_risk) FROM rows r2
+                   WHERE r2.experiment_name = r.experiment_name AND r2.group_name = r.group_name AND r2.day <= r.day)) AS bought_percentage
+FROM rows r"""
+
+CART_ABANDONMENT_SQL = """WITH cart AS (
+  SELECT user_id, session_id, product_id, event_type,
+         row_number() OVER (PARTITION BY user_id, session_id, product_id ORDER BY event_timestamp DESC, event_id DESC) AS place
+  FROM site_events WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND product_id IS NOT NULL
+    AND event_type IN ('add_to_cart', 'remove_from_cart')
+),
+sessions AS (
+  SELECT user_id, session_id, count(*) FILTER (WHERE place = 1 AND event_type = 'add_to_cart') AS kept,
+         coalesce(sum(price) FILTER (WHERE place = 1 AND event_type = 'add_to_cart'), 0) AS value,
+         EXISTS (SELECT 1 FROM site_events e WHERE e.user_id = c.user_id AND e.session_id = c.session_id AND e.event_type = 'purchase') AS bought
+  FROM cart c LEFT JOIN products USING (product_id) GROUP BY user_id, session_id HAVING count(*) FILTER (WHERE event_type = 'add_to_cart') > 0
+),
+m AS (
+  SELECT DISTINCT a.experiment_name, a.user_id, g.group_name
+  FROM user_assignments a JOIN users u ON u.user_id = a.user_id JOIN experiment_groups g ON g.group_id = a.group_id
+  WHERE a.experiment_name IS NOT NULL
+)
+SELECT experiment_name, group_name, count(*) AS cart_sessions, count(*) FILTER (WHERE kept > 0 AND NOT bought) AS abandoned_sessions,
+       100 * abandoned_sessions / cart_sessions AS abandonment_rate,
+       coalesce(sum(value) FILTER (WHERE kept > 0 AND NOT bought), 0)::DECIMAL(20,2) AS abandoned_value
+FROM m JOIN sessions USING (user_id) GROUP BY ALL"""
+
+EXPERIMENT_HEALTH_CHECK_SQL = f"""WITH checked AS (
+  SELECT a.*, g.group_name, (u.user_id IS NOT NULL AND g.group_id IS NOT NULL) AS usable
+  FROM user_assignments a LEFT JOIN users u ON u.user_id = a.user_id LEFT JOIN experiment_groups g ON g.group_id = a.group_id
+  WHERE a.experiment_name IS NOT NULL
+),
+mixed AS (SELECT experiment_name, user_id FROM checked WHERE usable GROUP BY ALL HAVING count(DISTINCT group_id) > 1),
+counts AS (
+  SELECT experiment_name, count(*) AS assignment_rows, count(*) FILTER (WHERE NOT usable) AS unusable_rows,
+         (SELECT count(*) FROM mixed WHERE mixed.experiment_name = checked.experiment_name) AS mixed_users,
+         count(DISTINCT (user_id, group_id)) FILTER (WHERE usable AND group_name = 'control') AS control_users,
+         count(DISTINCT (user_id, group_id)) FILTER (WHERE usable AND group_name = 'treatment') AS treatment_users
+  FROM checked GROUP BY experiment_name
+),
+chi AS (
+  SELECT *, CASE WHEN control_users + treatment_users > 0 THEN
+    power(treatment_users - control_users, 2) / (control_users + treatment_users) END AS chi_square FROM counts
+)
+SELECT *, p_value < 0.05 AS split_mismatch FROM (
+  SELECT *, CASE WHEN chi_square IS NULL THEN NULL ELSE {_normal_p('sqrt(chi_square)')} END AS p_value FROM chi)"""
+
+EXPERIMENT_INTERACTIONS_SQL = f"""WITH {_MEMBERS},
+arms AS (SELECT DISTINCT experiment_name, user_id, group_name, converted FROM um WHERE group_name IN ('control', 'treatment')),
+cells AS (
+  SELECT a.experiment_name AS experiment_a, b.experiment_name AS experiment_b, a.group_name AS g_a, b.group_name AS g_b,
+         count(*) AS n, avg(a.converted) AS p
+  FROM arms a JOIN arms b ON a.user_id = b.user_id AND a.experiment_name < b.experiment_name GROUP BY ALL
+),
+shared AS (
+  SELECT a.experiment_name AS experiment_a, b.experiment_name AS experiment_b, count(DISTINCT a.user_id) AS shared_users
+  FROM arms a JOIN arms b ON a.user_id = b.user_id AND a.experiment_name < b.experiment_name GROUP BY ALL
+),
+effects AS (
+  SELECT experiment_a, experiment_b,
+         sum(p) FILTER (WHERE g_a = 'treatment' AND g_b = 'control') - sum(p) FILTER (WHERE g_a = 'control' AND g_b = 'control') AS effect_in_control,
+         sum(p) FILTER (WHERE g_a = 'treatment' AND g_b = 'treatment') - sum(p) FILTER (WHERE g_a = 'control' AND g_b = 'treatment') AS effect_in_treatment,
+         sqrt(sum(p * (1 - p) / n)) AS se
+  FROM cells GROUP BY ALL HAVING count(*) = 4
+),
+z AS (
+  SELECT *, effect_in_treatment - effect_in_control AS interaction, CASE WHEN se = 0 THEN 0 ELSE interaction / se END AS z_statistic
+  FROM effects JOIN shared USING (experiment_a, experiment_b)
+)
+SELECT *, p_value < 0.05 AS significant FROM (
+  SELECT experiment_a, experiment_b, shared_users, effect_in_control, effect_in_treatment, interaction, z_statistic,
+         CASE WHEN se = 0 THEN 1.0 ELSE {_normal_p('z_statistic')} END AS p_value FROM z)"""
+
+REVENUE_LIFT_BY_CATEGORY_SQL = f"""WITH {_MEMBERS},
+arms AS (SELECT * FROM um WHERE group_name IN ('control', 'treatment')),
+sizes AS (
+  SELECT experiment_name, count(*) FILTER (WHERE group_name = 'control') AS n_c, count(*) FILTER (WHERE group_name = 'treatment') AS n_t
+  FROM arms GROUP BY ALL HAVING n_c > 0 AND n_t > 0
+),
+orders AS (SELECT DISTINCT transaction_id, user_id, product_id, total_amount FROM shop_transactions)
+SELECT experiment_name, category,
+       coalesce(sum(total_amount) FILTER (WHERE group_name = 'control'), 0)::DOUBLE / any_value(n_c) AS control_revenue_per_user,
+       coalesce(sum(total_amount) FILTER (WHERE group_name = 'treatment'), 0)::DOUBLE / any_value(n_t) AS treatment_revenue_per_user,
+       treatment_revenue_per_user - control_revenue_per_user AS difference,
+       CASE WHEN control_revenue_per_user = 0 THEN 0 ELSE 100 * difference / control_revenue_per_user END AS lift_percentage
+FROM arms JOIN sizes USING (experiment_name) JOIN orders USING (user_id) LEFT JOIN products USING (product_id)
+GROUP BY experiment_name, category"""
+
+PURCHASE_RECONCILIATION_SQL = """
+SELECT user_id, product_id, purchased_at, count(*) FILTER (WHERE kind = 'o') AS orders, count(*) FILTER (WHERE kind = 'e') AS purchase_events
+FROM (SELECT DISTINCT 'o' AS kind, transaction_id AS id, user_id, product_id, transaction_date AS purchased_at FROM shop_transactions
+      UNION ALL SELECT DISTINCT 'e', event_id, user_id, product_id, event_timestamp FROM site_events WHERE event_type = 'purchase')
+GROUP BY user_id, product_id, purchased_at HAVING orders <> purchase_events"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     streaming_funnel = CONVERSION_FUNNEL_SQL
@@ -784,4 +948,12 @@ def reference_sql() -> dict[str, str]:
         "assign_groups": ASSIGN_GROUPS_SQL,
         "surrogate_keys": SURROGATE_KEYS_SQL,
         "adjust_group_amounts": ADJUST_GROUP_AMOUNTS_SQL,
+        "experiment_timeline": EXPERIMENT_TIMELINE_SQL,
+        "prior_adjusted_revenue_test": PRIOR_ADJUSTED_REVENUE_TEST_SQL,
+        "time_to_first_purchase": TIME_TO_FIRST_PURCHASE_SQL,
+        "cart_abandonment": CART_ABANDONMENT_SQL,
+        "experiment_health_check": EXPERIMENT_HEALTH_CHECK_SQL,
+        "experiment_interactions": EXPERIMENT_INTERACTIONS_SQL,
+        "revenue_lift_by_category": REVENUE_LIFT_BY_CATEGORY_SQL,
+        "purchase_reconciliation": PURCHASE_RECONCILIATION_SQL,
     }

@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from splitscope.plans import cohorts, decisions, experiments, funnels, loading, outputs, quality
+from splitscope.plans import cohorts, decisions, experiments, funnels, insights, loading, outputs, quality
 from splitscope.plans.reference_sql import reference_sql
 from splitscope.streaming import jobs as streaming
 from tests.compare import duck, same_rows
 
-MODULES = [experiments, cohorts, funnels, quality, decisions, loading, outputs, streaming]
+MODULES = [experiments, cohorts, funnels, insights, quality, decisions, loading, outputs, streaming]
 
 
 def job(name):
