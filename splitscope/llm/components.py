@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitscope.session import reliable_checkpoint
+from splitscope.session import release_finished, reliable_checkpoint
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,8 +27,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         tied = larger.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = reliable_checkpoint(tied.unionAll(lowest.select("a", F.col("low").alias("b"))).distinct())
         after = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        release_finished(links.sparkSession)
         if after == before:
             break
         before = after
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def join_components(found: DataFrame, links: DataFrame) -> DataFrame:
+    """Components of ``found`` (``node, component``) after adding ``links``; only links between components are solved."""
+    first, second = found.toDF("a", "first"), found.toDF("b", "second")
+    between = reliable_checkpoint(links.join(first, "a", "left").join(second, "b", "left").select(
+        F.coalesce("first", "a").alias("a"), F.coalesce("second", "b").alias("b")).where("a <> b"))
+    if between.isEmpty():
+        return found
+    merged = connected_components(between)
+    moved = found.join(merged.toDF("component", "target"), "component", "left").select(
+        "node", F.coalesce("target", "component").alias("component"))
+    return reliable_checkpoint(moved.unionAll(merged.join(found, "node", "left_anti")))

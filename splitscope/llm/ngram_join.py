@@ -16,29 +16,32 @@ a similar one can differ, so similar documents have a whole group in common.
 Large groups of copies don't multiply. Equal sets are joined as one. Each set is
 first compared with one other of its blocks, then with the first member of those
 blocks that this has left in different components, then, in large blocks, with a
-few chance neighbours; the tree is searched for pairs that are still apart.
+few chance neighbours; the tree is searched for pairs that are still apart. Blocks
+that a common passage has made large are first parted by rarer n-grams.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splitscope.llm.components import connected_components
+from splitscope.llm.components import connected_components, join_components
 from splitscope.llm.shingles import distinct_per_text, list_column, mix, shingle_hashes, text_slices, word_hashes
-from splitscope.session import reliable_checkpoint, work_path
+from splitscope.session import release_finished, reliable_checkpoint, work_path
 
 COORDINATES = 16
 PROFILE = 1024
 LEAF = 32
 NEIGHBOURS = 2
 PAIR_ROWS = 256
+HOT_BLOCK = 8 * LEAF
 FILTER_BITS = 1 << 24  # of a hash filter in front of joins with texts, held by every executor
 _KEY_BITS = 40  # a chance agreement of keys only costs a comparison
 
@@ -216,10 +219,17 @@ class SimilarityJoin:
                                         "left").select("row", "doc_id", "n_shingles", "node")
 
     def blocks(self) -> DataFrame:
-        """``key, first, node``: for each key of several sets, its first set and each of the others."""
-        keys = self.points.select("set_hash", "n_shingles", "row", F.explode("keys").alias("key"))
-        by_key = Window.partitionBy("key").orderBy("row")
-        rows = (keys.select("key", "row").withColumn("first", F.first("row").over(by_key)).where("row <> first"))
+        """``key, first, node``: for each key of several sets, its first set and each of the others.
+
+        Most shared keys belong to two rows, which their minimum and maximum name; only
+        the rows of the others are looked up.
+        """
+        keys = self.points.select("row", F.explode("keys").alias("key"))
+        shared = reliable_checkpoint(keys.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last"), F.count(F.lit(1)).alias("rows"))
+                                     .where("rows > 1"))
+        several = shared.where("rows > 2").select("key", "first")
+        more = maybe_wanted(keys, "key", several.select(F.xxhash64("key").alias("hash"))).join(several, "key").where("row <> first")
+        rows = shared.where("rows = 2").select("key", F.col("last").alias("row"), "first").unionAll(more.select("key", "row", "first"))
         nodes = self.members.where("node IS NOT NULL").select("row", "node")
         return (rows.join(nodes, "row").select("key", "node", F.col("first").alias("row"))
                 .join(nodes.withColumnRenamed("node", "first"), "row").where("node <> first").select("key", "first", "node"))
@@ -248,6 +258,7 @@ class SimilarityJoin:
     def verify(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """Of distinct pairs ``a, b`` of sets, those whose n-grams are similar enough."""
         pairs = reliable_checkpoint(pairs)
+        release_finished(pairs.sparkSession)
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(F.xxhash64("node").alias("hash"))
         texts = maybe_wanted(texts.select("node", "text"), "node", wanted)
         both = pairs.join(texts.toDF("b", "b_text"), "b").join(texts.toDF("a", "a_text"), "a")
@@ -259,8 +270,10 @@ class SimilarityJoin:
         ``blocks`` hold ``key, node, component``.
         """
         sizes = self.sets.select("node", F.col("n_shingles").alias("size"), "counts")
-        rank = F.row_number().over(Window.partitionBy("key").orderBy("size", "node"))
-        points = reliable_checkpoint(blocks.join(sizes, "node").withColumn("leaf", F.floor((rank - 1) / LEAF)))
+        # Sets of one level differ in size by less than similar ones may, so levels further apart than one can't match.
+        level = F.floor(F.log(F.col("size").cast("double")) / math.log(100 / self.percent)) if self.percent < 100 else F.col("size")
+        part = F.pmod(F.xxhash64("node"), F.ceil(F.col("sets") / LEAF))
+        points = reliable_checkpoint(blocks.join(sizes, "node").withColumn("leaf", level * 2**32 + part).drop("sets"))
         boxes = points.groupBy("key", "leaf").agg(
             F.min("size").alias("size"), F.max("size").alias("largest"), F.min("component").alias("low"),
             F.max("component").alias("high"), F.array(*[F.max(F.col("counts")[i]) for i in range(COORDINATES)]).alias("counts"))
@@ -276,13 +289,45 @@ class SimilarityJoin:
         across = near.where("a_leaf < b_leaf").join(first, ["key", "a_leaf"]).join(second, ["key", "b_leaf"]).select("a", "b")
         return pairs_in_reach(within.unionAll(across), self.percent).distinct()
 
+    def rare_grams(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+        """``key, node``: for sets of large blocks, n-grams by which similar ones still meet, but others rarely do.
+
+        Large blocks come from passages that unrelated documents share. In any order
+        of n-grams that is the same for all sets, similar sets agree in one of the
+        first few. The order used here has n-grams of many sets last.
+        """
+        texts = reliable_checkpoint(texts.join(nodes, "node", "left_semi").select("node", "text"))
+        size, percent, slots = self.size, self.percent, np.uint64(FILTER_BITS)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                grams = gram_sets(batch.column(0), size)
+                found, sets = np.unique(np.concatenate(grams) % slots, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(sets, pa.int64())], names=["slot", "sets"])
+
+        held = texts.select("text").mapInArrow(count, "slot long, sets long").groupBy("slot").agg(F.sum("sets").alias("sets"))
+        frequent = np.zeros(FILTER_BITS, bool)
+        for (slot,) in held.where(F.col("sets") > LEAF).select("slot").toLocalIterator():  # FILTER_BITS of them at most
+            frequent[slot] = True
+        marks = texts.sparkSession.sparkContext.broadcast(np.packbits(frequent))
+
+        def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            often = np.unpackbits(marks.value).astype(bool)
+            for batch in batches:
+                keys = [grams[np.argsort(often[(grams % slots).astype(np.int64)], kind="stable")][:len(grams) - -(-percent * len(grams) // 100) + 1]
+                        for grams in gram_sets(batch.column(1), size)]
+                owners = np.repeat(batch.column(0).to_numpy(), [len(k) for k in keys])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(owners)], names=["key", "node"])
+
+        return reliable_checkpoint(texts.mapInArrow(rarest, "key long, node long"))
+
     def neighbours(self, blocks: DataFrame) -> DataFrame:
-        """Pairs in different components that are close in a chance order of a block, one order for each."""
-        order = Window.partitionBy("key").orderBy(F.xxhash64("key", "node"))
-        others = F.array(*[F.lead(F.struct("node", "component"), k).over(order) for k in range(1, NEIGHBOURS + 1)])
-        near = (blocks.withColumn("others", others).select("node", "component", F.explode("others").alias("other"))
-                .where("component <> other.component"))
-        return near.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
+        """Pairs in different components from small chance groups of a block: the first and the last of each group."""
+        rounds = F.explode(F.array(*map(F.lit, range(NEIGHBOURS))))
+        rows = blocks.select("key", rounds.alias("round"), F.struct("node", "component").alias("set"), "sets")
+        group = F.pmod(F.xxhash64("round", "set.node"), F.ceil(F.col("sets") / 3))
+        ends = rows.groupBy("key", "round", group.alias("group")).agg(F.min("set").alias("a"), F.max("set").alias("b"))
+        return ends.where("a.component <> b.component").select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
     def components(self) -> DataFrame:
         """``node, component`` of all sets that have links."""
@@ -292,29 +337,29 @@ class SimilarityJoin:
 
         pairs = blocks.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
         nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-        links = self.compare(nearest, texts)
-        found = connected_components(links)
+        found = connected_components(self.compare(nearest, texts))
 
         apart = (pairs.join(nearest, ["a", "b"], "left_anti").join(found.toDF("a", "a_component"), "a", "left")
                  .join(found.toDF("b", "b_component"), "b", "left")
                  .where(F.coalesce("a_component", "a") != F.coalesce("b_component", "b")))
-        links = links.unionAll(self.compare(apart.select("a", "b"), texts))
-        found = connected_components(links)
+        found = join_components(found, self.compare(apart.select("a", "b"), texts))
 
         large = self.split_blocks(members, found, LEAF)
-        links = links.unionAll(self.compare(self.neighbours(large).join(pairs, ["a", "b"], "left_anti"), texts))
-        found = connected_components(links)
+        found = join_components(found, self.compare(self.neighbours(large).join(pairs, ["a", "b"], "left_anti"), texts))
 
-        others = self.search_leaves(self.split_blocks(members, found, 2), texts).join(pairs, ["a", "b"], "left_anti")
-        more = self.verify(others, texts)
-        return found if more.isEmpty() else connected_components(links.unionAll(more))
+        split = self.split_blocks(members, found, 2)
+        hot = reliable_checkpoint(split.where(F.col("sets") > HOT_BLOCK).select("node").distinct())
+        if not hot.isEmpty():
+            split = split.where(F.col("sets") <= HOT_BLOCK).unionByName(self.split_blocks(self.rare_grams(hot, texts), found, 1))
+        others = self.search_leaves(split, texts).join(pairs, ["a", "b"], "left_anti")
+        return join_components(found, self.verify(others, texts))
 
     @staticmethod
     def split_blocks(members: DataFrame, found: DataFrame, above: int) -> DataFrame:
-        """``key, node, component`` of blocks of more than ``above`` sets that lie in several components."""
+        """``key, node, component, sets`` of blocks of ``sets`` > ``above`` sets that lie in several components."""
         members = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
         split = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                           F.count(F.lit(1)).alias("sets")).where(f"low <> high AND sets > {above}").select("key")
+                                           F.count(F.lit(1)).alias("sets")).where(f"low <> high AND sets > {above}").select("key", "sets")
         return members.join(split, "key")
 
 

@@ -75,6 +75,29 @@ def test_similar_documents_match_brute_force(make):
     assert got == {key: (len(sets[key]), name[key]) for key in sets}
 
 
+def test_a_passage_of_many_documents_compares_few_pairs(make, monkeypatch):
+    passage = prose(77, 60)
+    rows = [(i, f"{prose(100 + i, 45)} {passage}") for i in range(2000)] + [(5000, f"{prose(100, 45)} changed {passage}")]
+    compared = []
+    search = ngram_join.SimilarityJoin.search_leaves
+
+    def counted(self, blocks, texts):
+        compared.append(blocks.groupBy("key").count().agg(F.sum(F.expr("count * (count - 1) / 2"))).first()[0] or 0)
+        return search(self, blocks, texts)
+
+    monkeypatch.setattr(ngram_join.SimilarityJoin, "search_leaves", counted)
+    found = {r["doc_id"]: r["component_id"] for r in ngram_join.link_similar_documents(make(*rows), 4, 85).collect()}
+    assert found == {**{i: i for i in range(2000)}, 5000: 0}
+    assert sum(compared) < 100_000  # of two million
+
+
+def test_components_grow_by_links(spark):
+    first = components.connected_components(spark.createDataFrame([(1, 2), (5, 6), (8, 9)], "a long, b long"))
+    more = spark.createDataFrame([(2, 6), (6, 5), (11, 12)], "a long, b long")
+    got = {r["node"]: r["component"] for r in components.join_components(first, more).collect()}
+    assert got == {1: 1, 2: 1, 5: 1, 6: 1, 8: 8, 9: 8, 11: 11, 12: 11}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(40).selectExpr("id as a", "id + 1 as b").unionAll(spark.createDataFrame([(90, 91)], "a long, b long"))
     got = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
