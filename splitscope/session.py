@@ -99,3 +99,12 @@ def reliable_checkpoint(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def release_finished(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle and checkpoint files of results that nothing refers to any more.
+
+    Spark notices them when its own process collects garbage, which may not happen
+    during a job of many short steps. Such jobs call this between their steps.
+    """
+    spark.sparkContext._jvm.System.gc()
