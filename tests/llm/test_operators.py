@@ -157,6 +157,38 @@ def test_later_repeated_passages_go(make):
     assert got == {1: rows[0][1], 2: prose(8, 60), 3: rows[2][1], 5: rows[4][1]}
 
 
+def test_repeated_passages_go_from_inside_lines(make):
+    """Against brute force: of random texts that share passages, later copies of 50 words or more are gone, and nothing else."""
+    rng, passages = random.Random(8), [prose(300 + i, n).split() for i, n in enumerate((50, 51, 64, 200, 34))]
+    rows, want = [(0, " ".join(w for p in passages for w in [*p, "stop"]))], {}
+    for key in range(1, 60):
+        text, left = [], []
+        for part in range(rng.randrange(1, 4)):
+            own = [f"own{key}x{part}x{k}" for k in range(rng.randrange(1, 40))]
+            shared = rng.choice(passages)
+            text += own + shared
+            left += own if len(shared) >= 50 else own + shared
+        rows.append((key, "".join(w + rng.choice([" ", " ", " ", "\n"]) for w in text)))
+        want[key] = left
+    got = {r["doc_id"]: r["text"].split() for r in line_dedup.drop_repeated_passages(make(*rows)).collect()}
+    assert got.pop(0) == rows[0][1].split()
+    assert got == want
+
+
+def test_cuts_keep_the_stronger_break():
+    cases = {("a b c d", (1, 3)): "a d", ("a\nb c\nd", (1, 3)): "a\nd", ("a b\n\nc d", (1, 2)): "a\n\nc d", (" a b", (0, 1)): "b", ("a b ", (1, 2)): "a",
+             ("a b c", (0, 3)): "", ("a b c d e", (3, 4, 1, 2)): "a c e", ("a b c d", (1, 3, 2, 4)): "a"}
+    assert {k: line_dedup.cut_passages(k[0], list(k[1]))[0] for k in cases} == cases
+
+
+def test_a_text_that_repeats_itself_keeps_one_passage(make):
+    part = prose(5, 60)
+    rows = make((1, f"{part} {part}\n{part} end"), (2, "word " * 400))
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_passages(rows).collect()}
+    assert got[1] == f"{part}\nend" or got[1] == f"{part} end"
+    assert 50 <= len(got[2].split()) < 60
+
+
 def test_benchmark_items_are_found_in_long_documents(make, spark):
     item = prose(70, 45)
     changed = item.split()
