@@ -27,6 +27,10 @@ FURNITURE_WORDS = frozenset(
     "contentinfo consent cookie cookies disqus footer gdpr header menu modal nav navbar navigation newsletter notice "
     "notices popup promo promotion related replies search share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget".split())
+#: Those of readers' comments, which can be longer than the article.
+COMMENT_WORDS = frozenset("comment comments disqus replies".split())
+#: A form, or an element marked by its class alone, that holds this share of a page's prose is no furniture.
+PROSE_SHARE = 0.6
 BLOCKS = frozenset("address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 "
                    "h3 h4 h5 h6 hgroup hr html li main ol p pre section summary table tbody tfoot thead tr ul".split())
 #: Elements that are still open when one of the same kind starts, up to their container.
@@ -44,10 +48,10 @@ _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=$|[\s=/])|aria-hidden\s*=\s*["']?tr
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "furniture", "points", "score", "chars", "linked", "has_article")
+    __slots__ = ("tag", "parent", "children", "furniture", "doubtful", "points", "score", "chars", "linked", "prose", "has_article")
 
-    def __init__(self, tag: str, parent: Node | None, furniture: bool = False):
-        self.tag, self.parent, self.furniture = tag, parent, furniture
+    def __init__(self, tag: str, parent: Node | None, furniture: bool = False, doubtful: bool = False):
+        self.tag, self.parent, self.furniture, self.doubtful, self.prose = tag, parent, furniture, doubtful, 0
         self.children: list[Node | str] = []
         self.points = self.score = 0.0
         self.chars = self.linked = 0
@@ -97,11 +101,15 @@ class Tree:
         if tag in CLOSED_BY_NEXT:
             for kind in {"dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}.get(tag, (tag,)):
                 self._close(kind, CLOSED_BY_NEXT[tag])
-        furniture = tag in FURNITURE_TAGS
+        furniture, doubtful = tag in FURNITURE_TAGS, tag == "form"
         if attrs and not furniture:
-            marks = " ".join(["".join(m) for m in _MARKS.findall(attrs)]).lower()
-            furniture = not FURNITURE_WORDS.isdisjoint(_WORDS.findall(marks)) or _HIDDEN.search(attrs) is not None
-        node = Node(tag, self.at, furniture)
+            marks = {w for m in _MARKS.findall(attrs) for w in _WORDS.findall("".join(m).lower())}
+            if tag in ("h1", "h2"):
+                marks -= {"header"}  # a title such as "page-header"
+            hidden = _HIDDEN.search(attrs) is not None
+            furniture = hidden or not FURNITURE_WORDS.isdisjoint(marks)
+            doubtful = not hidden and COMMENT_WORDS.isdisjoint(marks)
+        node = Node(tag, self.at, furniture, furniture and doubtful)
         self.at.children.append(node)
         if tag not in VOID:
             self.nodes.append(node)
@@ -112,6 +120,20 @@ class Tree:
         self._close(tag, () if tag in ("table", "div", "article", "section", "main") else ("table",))
 
 
+def _clear_doubtful(nodes: list[Node]) -> None:
+    """Take back the marks of doubtful furniture around most of the page's paragraphs."""
+    if not any([node.doubtful for node in nodes]):
+        return
+    for node in reversed(nodes):
+        if node.tag == "p" or node.tag != "a" and node.parent is not None and node.parent.tag == "p":
+            node.prose += sum([len(c) for c in node.children if isinstance(c, str)])
+        if node.parent is not None and (node.doubtful or not node.furniture):
+            node.parent.prose += node.prose
+    for node in nodes:
+        if node.doubtful and node.prose > PROSE_SHARE * nodes[0].prose:
+            node.furniture = False
+
+
 def _measure(nodes: list[Node]) -> None:
     """Fill in text lengths, linked lengths, points and scores from the leaves up."""
     for node in reversed(nodes):  # children come after their parents
@@ -194,6 +216,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     nodes = Tree(html).nodes
+    _clear_doubtful(nodes)
     _measure(nodes)
     return "\n\n".join(_blocks(_article(nodes)))
 

@@ -1,7 +1,8 @@
 """Scan texts for secrets and remove false findings with a random forest.
 
-Every long run of key characters with a digit is a candidate, and so is every
-value assigned to a name such as password or api_key. A forest trained
+Every long run of key characters with a digit is a candidate, and so are values
+assigned to a name such as password or api_key, passwords in addresses and bearer
+tokens. A forest trained
 from labelled findings tells secrets from commit hashes, card numbers, file
 names and the like, by the candidate's length, changes between kinds of
 characters and share of dictionary words, and by the path and the words around
@@ -10,6 +11,7 @@ it. Everything runs as Spark SQL expressions and Spark's own forest.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -24,9 +26,12 @@ _ASSIGNED = _NAME + r"(?:[ \t]{0,4}:[ \t]{0,4}\w{1,20})?[ \t]{0,8}[:=]{1,3}>?[ \
 #: Text in one kind of quotes, up to the closing one; a backslash escapes.
 _QUOTED = "|".join(rf"(?<={_ASSIGNED}{q})(?=[^{q}\n])[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+){{0,99}}+" for q in "\"'`")
 _BARE = rf"(?<={_ASSIGNED})[^\s\"'`:=>][^\s\"'`]*(?<![,;)])"
+#: A password in an address, and what follows the word bearer in a request's header.
+_SENT = r"(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s:/@]+(?=@)|(?<=[ \t])(?<=(?i:bearer)[ \t]{1,4})[A-Za-z0-9._~+/-]{8,}+={0,2}"
 #: Values of any length assigned to a credential's name, and runs of 12 or more key characters, at least one a digit.
 #: An equals sign belongs to a run only as padding at its end.
 CANDIDATE = (rf"(?<=[=:>\"'` \t])(?<=[=:>][ \t]{{0,8}}[\"'`]?)(?:{_QUOTED}|{_BARE})"
+             rf"|{_SENT}"
              r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+(?:={1,2}(?![\"'`]?[A-Za-z0-9+/=_-]))?+")
 CONTEXT_CHARS = 60
 SECRET_WORDS = ("access", "api", "auth", "bearer", "credential", "key", "passwd", "password", "private", "pwd", "secret",
@@ -96,8 +101,11 @@ def train_forest(labelled: DataFrame, max_findings: int = 20_000, trees: int = 2
     At most ``max_findings`` of them are used, chosen by a hash of their content;
     findings without a label or candidate are left out.
     """
-    rows = labelled.where("is_secret IS NOT NULL AND candidate IS NOT NULL").orderBy(
-        F.xxhash64("candidate", "before", "after"), "candidate").limit(max_findings)
+    rows = labelled.where("is_secret IS NOT NULL AND candidate IS NOT NULL").withColumn("_order", F.xxhash64("candidate", "before", "after"))
+    share = 2 * max_findings / max(rows.count(), 1)
+    if share < 1:  # far fewer rows than all are put in order
+        rows = rows.where(F.pmod("_order", F.lit(1_000_000)) < math.ceil(share * 1_000_000))
+    rows = rows.orderBy("_order", "candidate").limit(max_findings)
     rows = _assembled(rows).select("features", F.col("is_secret").cast("double").alias("label"))
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(rows)
 

@@ -247,6 +247,16 @@ def test_main_text_of_pages():
     assert html_text.main_text(None) == html_text.main_text("<p>") == ""
 
 
+def test_no_article_is_lost_to_one_class_or_a_form():
+    article = "<p>Long, true, text of the article, with commas.</p>" * 4
+    want = "\n\n".join(["Long, true, text of the article, with commas."] * 4)
+    assert html_text.main_text(f"<div class='post social-science'>{article}</div><div><p>Other</p></div>") == want
+    assert html_text.main_text(f"<h1 class='page-header'>Title</h1><div>{article}</div>") == f"Title\n\n{want}"
+    assert html_text.main_text(f"<body><form action=x><input>{article}</form>") == want
+    assert html_text.main_text(f"<article><p>Short, but it.</p></article><div class='comments'>{article}</div>") == "Short, but it."
+    assert html_text.main_text(f"<div>{article}</div><form><p>Your name</p></form><div class='social'><p>Follow us</p></div>") == want
+
+
 def test_url_rules_and_terms():
     judge = url_filter.UrlJudge([("org", "/", "allow"), ("example.org", "/es/", "block")], ["casino"], ["free", "bets"], 2)
     verdicts = {u: judge.judge(u)[2::3] for u in ["http://A.Example.ORG/es/1", "http://casino.org/x", "http://casino.com", "http://free-bets.com",
@@ -270,7 +280,8 @@ def test_values_of_credential_names_are_candidates(make):
     texts = {'password = "hunter2pass"': "hunter2pass", 'password = "correct-horse-battery"': "correct-horse-battery",
              "token: abcdefghijklmnopqrstuvwxyz": "abcdefghijklmnopqrstuvwxyz", "SECRET_KEY=AB12cd34EF56gh78": "AB12cd34EF56gh78",
              "login(pwd='a b\\'c!', x)": "a b\\'c!", 'db_password: str = "x"': "x", "f(api_key=k#9,)": "k#9",
-             "see 0123456789abcdef==": "0123456789abcdef==", '{"auth_token": "ü&="}': "ü&="}
+             "see 0123456789abcdef==": "0123456789abcdef==", "postgres://admin:tulip@host/db": "tulip",
+             "-H 'Authorization: Bearer abcdefghijkl'": "abcdefghijkl", '{"auth_token": "ü&="}': "ü&="}
     rows = secret_scan.find_candidates(make(*enumerate(texts))).collect()
     found = {(r["doc_id"], r["candidate"]): r["before"] for r in rows}
     for number, (text, value) in enumerate(texts.items()):
