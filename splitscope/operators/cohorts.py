@@ -129,7 +129,7 @@ def cohort_revenue(cells: DataFrame) -> DataFrame:
     return cells.select(*CELL_KEYS, "revenue", "active_users", "arpu", "cumulative_revenue")
 
 
-def approx_cohort_cells(cmembers: DataFrame, transactions: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_cohort_cells(cmembers: DataFrame, transactions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Cohort retention cells with HyperLogLog distinct counts of buyers and members.
 
     The set of cells is exact; active_users and cohort_size are sketch estimates

@@ -39,7 +39,7 @@ def conversion_funnel(fmembers: DataFrame, events: DataFrame, stages: dict[str,
         *[F.sum(c).cast("long").alias(c) for c in stages])
 
 
-def approx_conversion_funnel(fmembers: DataFrame, events: DataFrame, rsd: float = 0.02,
+def approx_conversion_funnel(fmembers: DataFrame, events: DataFrame, rsd: float = 0.01,
                              stages: dict[str, str] | None = None) -> DataFrame:
     """The funnel with HyperLogLog distinct counts per stage (relative deviation ``rsd``).
 
