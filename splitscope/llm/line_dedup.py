@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from splitscope.llm.ngram_join import PAIR_ROWS, maybe_wanted, pack_texts
 from splitscope.llm.shingles import list_column, mix, powers, text_slices, word_hashes
-from splitscope.session import reliable_checkpoint, work_path
+from splitscope.session import release_finished, reliable_checkpoint, work_path
 
 LINE = 35
 SPAN = 16
@@ -102,13 +102,17 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     lines = fingerprint_documents(docs).select("doc_id", "text_hash", F.explode(F.arrays_zip("starts", "keys")).alias("line")).select(
         "doc_id", "text_hash", F.col("line.starts").alias("start"), F.col("line.keys").alias("key"))
     shared = reliable_checkpoint(lines.groupBy("key").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("key"))
+    release_finished(docs.sparkSession)
     place = F.struct("doc_id", "text_hash", "start")
     repeated = maybe_wanted(lines, "key", shared.select(F.xxhash64("key").alias("hash")))
-    firsts = repeated.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last")
+    # Stored, so that the join deals both sides anew and can split a line that very many documents hold.
+    firsts = reliable_checkpoint(repeated.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                                 .where("first <> last").drop("last"))
     seeds = reliable_checkpoint(
         repeated.join(firsts, "key").where(~place.eqNullSafe(F.col("first")))
         .groupBy("doc_id", "text_hash", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"))
-        .agg(F.array_distinct(F.collect_list(F.struct("start", F.col("first.start").alias("first_start")))).alias("seeds")))
+        .agg(F.collect_list(F.struct("start", F.col("first.start").alias("first_start"))).alias("seeds")))
+    release_finished(docs.sparkSession)
     wanted = seeds.select(F.explode(F.array("text_hash", "first_hash")).alias("hash")).select(F.xxhash64("hash").alias("hash"))
     texts = maybe_wanted(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), "text_hash", wanted)
     texts = pack_texts(texts).dropDuplicates(["doc_id", "text_hash"])
