@@ -29,7 +29,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitscope.llm.components import connected_components, join_components
@@ -219,17 +219,11 @@ class SimilarityJoin:
                                         "left").select("row", "doc_id", "n_shingles", "node")
 
     def blocks(self) -> DataFrame:
-        """``key, first, node``: for each key of several sets, its first set and each of the others.
-
-        Most shared keys belong to two rows, which their minimum and maximum name; only
-        the rows of the others are looked up.
-        """
+        """``key, first, node``: for each key of several sets, its first set and each of the others."""
         keys = self.points.select("row", F.explode("keys").alias("key"))
-        shared = reliable_checkpoint(keys.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last"), F.count(F.lit(1)).alias("rows"))
-                                     .where("rows > 1"))
-        several = shared.where("rows > 2").select("key", "first")
-        more = maybe_wanted(keys, "key", several.select(F.xxhash64("key").alias("hash"))).join(several, "key").where("row <> first")
-        rows = shared.where("rows = 2").select("key", F.col("last").alias("row"), "first").unionAll(more.select("key", "row", "first"))
+        # One pass over the keys moves half as much as an aggregate that is joined back.
+        first = F.first("row").over(Window.partitionBy("key").orderBy("row"))
+        rows = keys.select("key", "row", first.alias("first")).where("row <> first")
         nodes = self.members.where("node IS NOT NULL").select("row", "node")
         return (rows.join(nodes, "row").select("key", "node", F.col("first").alias("row"))
                 .join(nodes.withColumnRenamed("node", "first"), "row").where("node <> first").select("key", "first", "node"))
