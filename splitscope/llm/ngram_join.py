@@ -290,7 +290,8 @@ class SimilarityJoin:
         of n-grams that is the same for all sets, similar sets agree in one of the
         first few. The order used here has n-grams of many sets last.
         """
-        texts = reliable_checkpoint(texts.join(nodes, "node", "left_semi").select("node", "text"))
+        texts = maybe_wanted(texts.select("node", "text"), "node", nodes.select(F.xxhash64("node").alias("hash")))
+        texts = reliable_checkpoint(texts.join(nodes, "node", "left_semi"))
         size, percent, slots = self.size, self.percent, np.uint64(FILTER_BITS)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -341,7 +342,7 @@ class SimilarityJoin:
         large = self.split_blocks(members, found, LEAF)
         found = join_components(found, self.compare(self.neighbours(large).join(pairs, ["a", "b"], "left_anti"), texts))
 
-        split = self.split_blocks(members, found, 2)
+        split = reliable_checkpoint(self.split_blocks(members, found, 2))
         hot = reliable_checkpoint(split.where(F.col("sets") > HOT_BLOCK).select("node").distinct())
         if not hot.isEmpty():
             split = split.where(F.col("sets") <= HOT_BLOCK).unionByName(self.split_blocks(self.rare_grams(hot, texts), found, 1))
