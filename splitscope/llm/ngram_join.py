@@ -328,7 +328,9 @@ class SimilarityJoin:
         """``node, component`` of all sets that have links."""
         blocks = reliable_checkpoint(self.blocks())
         members = blocks.select("key", "node").unionAll(blocks.select("key", F.col("first").alias("node"))).distinct()
+        release_finished(blocks.sparkSession)
         texts = self.texts_of(members.select("node"))
+        release_finished(blocks.sparkSession)
 
         pairs = blocks.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
         nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
