@@ -226,10 +226,20 @@ def overall_retention_lift(cells: DataFrame, noted_above: float = 5.0,
                       (F.abs("retention_diff") > escalated_above).alias("escalated"))
 
 
-def cohort_coverage(rows: DataFrame, cells: DataFrame) -> DataFrame:
-    """Row and cell counts, cohort date range and retention range per experiment."""
-    r = rows.groupBy("experiment_name").agg(
-        F.count("*").alias("cohort_rows"), F.min("cohort_month").alias("first_cohort"),
+def cohort_coverage(users: DataFrame, assignments: DataFrame, groups: DataFrame, transactions: DataFrame,
+                    cells: DataFrame) -> DataFrame:
+    """Row and cell counts, cohort date range and retention range per experiment.
+
+    ``cohort_rows`` would have a row per order of a member, or one for a member without
+    orders. They are only counted here, from the number of orders per user.
+    """
+    m = members(assignments, users, groups, user_columns=("registration_date",)) \
+        .where(F.col("registration_date").isNotNull())
+    orders = distinct_transactions(transactions, "user_id").where(F.col("user_id").isNotNull()) \
+        .groupBy("user_id").agg(F.count("*").alias("_orders"))
+    r = m.join(orders, "user_id", "left").withColumn("cohort_month", _month("registration_date")) \
+        .groupBy("experiment_name").agg(
+        F.sum(F.coalesce("_orders", F.lit(1))).alias("cohort_rows"), F.min("cohort_month").alias("first_cohort"),
         F.max("cohort_month").alias("last_cohort"))
     c = cells.groupBy("experiment_name").agg(
         F.count("*").alias("cells"), F.min("retention_rate").alias("min_retention"),

@@ -67,15 +67,15 @@ def rollout_decision(ztest: DataFrame, welch: DataFrame) -> DataFrame:
         _verdict(F.col("_ws"), F.col("_wl")).alias("revenue_verdict"))
 
 
-def recommendations(ztest: DataFrame, welch: DataFrame, metrics: DataFrame, sample_size: DataFrame,
+def recommendations(ztest: DataFrame, welch: DataFrame, moments: DataFrame, sample_size: DataFrame,
                     retention_lift: DataFrame, small_sample_rows: int = 1000) -> DataFrame:
     """One row per advice rule that fires, per experiment and rule set, in rule order.
 
-    ``sample_size`` has required_sample_size per experiment; ``retention_lift``
+    ``moments`` has the sizes n_all and n_c per experiment, ``sample_size`` has
+    required_sample_size; ``retention_lift``
     has retention_diff per experiment (missing means the rule cannot fire).
     """
-    sizes = metrics.groupBy("experiment_name").agg(
-        F.count("*").alias("_n"), F.count_if(F.col("group_name") == CONTROL).alias("_n_c"))
+    sizes = moments.select("experiment_name", F.col("n_all").alias("_n"), F.col("n_c").alias("_n_c"))
     base = (ztest.select("experiment_name", F.col("statistically_significant").alias("_zs"),
                          F.col("lift_percentage").alias("_zl"))
             .join(welch.select("experiment_name", F.col("statistically_significant").alias("_ws"),

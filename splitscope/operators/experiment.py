@@ -137,7 +137,11 @@ def ztest_columns(n_c: Column, n_t: Column, x_c: Column, x_t: Column, alpha: flo
 def conversion_ztest(metrics: DataFrame, control: str = CONTROL, treatment: str = TREATMENT,
                      alpha: float = 0.05, by: Sequence[str] = ("experiment_name",)) -> DataFrame:
     """Pooled two-proportion z-test of conversion per experiment (or per ``by`` key), unrounded."""
-    mom = group_moments(metrics, by, control, treatment)
+    return ztest_of(group_moments(metrics, by, control, treatment), alpha, by)
+
+
+def ztest_of(mom: DataFrame, alpha: float = 0.05, by: Sequence[str] = ("experiment_name",)) -> DataFrame:
+    """``conversion_ztest`` from the result of ``group_moments``, which several tests can share."""
     cols = ztest_columns(F.col("n_c"), F.col("n_t"), F.col("x_c"), F.col("x_t"), alpha)
     return mom.select(*by, F.col("n_c").alias("control_users"),
                       F.col("n_t").alias("treatment_users"),
@@ -183,7 +187,11 @@ def welch_columns(n_c: Column, n_t: Column, m_c: Column, m_t: Column,
 def revenue_welch_test(metrics: DataFrame, control: str = CONTROL, treatment: str = TREATMENT,
                        alpha: float = 0.05, by: Sequence[str] = ("experiment_name",)) -> DataFrame:
     """Welch t-test of revenue per user (non-buyers as 0) per experiment (or per ``by`` key)."""
-    mom = group_moments(metrics, by, control, treatment)
+    return welch_of(group_moments(metrics, by, control, treatment), alpha, by)
+
+
+def welch_of(mom: DataFrame, alpha: float = 0.05, by: Sequence[str] = ("experiment_name",)) -> DataFrame:
+    """``revenue_welch_test`` from the result of ``group_moments``."""
     cols = welch_columns(F.col("n_c"), F.col("n_t"), F.col("m_c"), F.col("m_t"),
                          F.col("v_c"), F.col("v_t"), alpha)
     return mom.select(*by, *[v.alias(k) for k, v in cols.items()])
@@ -201,10 +209,15 @@ def required_sample_size_table(metrics: DataFrame, mde: float = 0.02,
 
     ``by`` may add a segment column to size each segment from its own baseline.
     """
+    return required_sizes_of(group_moments(metrics, by, control, treatment), mde, by, alpha, power)
+
+
+def required_sizes_of(mom: DataFrame, mde: float = 0.02, by: Sequence[str] = ("experiment_name",),
+                      alpha: float = 0.05, power: float = 0.8) -> DataFrame:
+    """``required_sample_size_table`` from the result of ``group_moments``."""
     if not mde > 0:
         raise ValueError("mde must be above 0")
     z_alpha, z_power = quantiles_for(alpha, power)
-    mom = group_moments(metrics, by, control, treatment)
     return mom.select(*by, _baseline(mom).alias("baseline_rate"),
                       F.lit(float(mde)).alias("mde"),
                       required_sample_size(_baseline(mom), float(mde), z_alpha, z_power)
@@ -325,7 +338,7 @@ def experiment_report(metrics: DataFrame, mde: float = 0.02, control: str = CONT
 
 __all__ = [
     "CONTROL", "TREATMENT", "Z_ALPHA_HALF", "Z_POWER", "user_metrics", "conversion_by_group",
-    "revenue_by_group", "group_moments", "quantiles_for", "ztest_columns", "conversion_ztest", "welch_columns",
-    "revenue_welch_test", "required_sample_size_table", "sample_sufficiency", "mde_for_sample_size",
+    "revenue_by_group", "group_moments", "quantiles_for", "ztest_columns", "conversion_ztest", "ztest_of",
+    "welch_columns", "revenue_welch_test", "welch_of", "required_sample_size_table", "required_sizes_of", "sample_sufficiency", "mde_for_sample_size",
     "power_curve", "segment_conversion_ztest", "sequential_test", "experiment_report",
 ]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -126,27 +129,15 @@ def approx_revenue_quantiles(metrics: DataFrame, accuracy: int = 10000) -> DataF
                                                enumerate(["q1", "median", "q3", "p99"])])
 
 
-def _key_duplicates(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows with a complete non-NULL key minus the distinct such keys."""
-    keyed = df.select(*cols).where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in cols)))
-    per_key = keyed.groupBy(*cols).agg(F.count("*").alias("_n"))
-    return per_key.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("violations"))
-
-
-def _nulls(df: DataFrame, col: str) -> DataFrame:
-    return df.agg(F.count_if(F.col(col).isNull()).cast("long").alias("violations"))
-
-
-def _orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Child rows whose non-NULL foreign key is absent from the parent key.
-
-    Child values are counted per key first (partial aggregation), so a hot key
-    is one row before the anti join.
-    """
-    per_value = child.where(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("_k")).agg(F.count("*").alias("_n"))
-    keys = parent.select(F.col(pk).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    missing = per_value.join(keys, "_k", "left_anti")
-    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations"))
+#: Keys whose values may occur once, and the columns that may only hold values of a primary key.
+PRIMARY_KEYS = {"users": "user_id", "experiment_groups": "group_id", "user_assignments": "assignment_id",
+                "products": "product_id", "shop_transactions": "transaction_id", "site_events": "event_id"}
+UNIQUE = [("users", "user_uuid"), ("user_assignments", "user_id,experiment_name")]
+REQUIRED = [("users", "user_uuid"), ("experiment_groups", "group_name"), ("shop_transactions", "transaction_date"),
+            ("site_events", "event_type"), ("site_events", "event_timestamp")]
+REFERENCES = {"users": [("user_assignments", "user_id"), ("shop_transactions", "user_id"), ("site_events", "user_id")],
+              "experiment_groups": [("user_assignments", "group_id")],
+              "products": [("shop_transactions", "product_id"), ("site_events", "product_id")]}
 
 
 def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
@@ -155,34 +146,52 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     ``tables`` maps the names users, experiment_groups, user_assignments,
     products, shop_transactions and site_events to DataFrames. Every rule has a
     row, also with zero violations.
+
+    Each table is read once. A row yields one entry per rule: the key it checks, and the
+    role it has there (0 holds the key, the others refer to it). Entries are counted
+    by key in one shuffle, hot keys before it, so a key's holders and references meet
+    without a join.
     """
-    t = tables
-    checks: list[tuple[str, str, str, DataFrame]] = []
-    for name, key in [("users", "user_id"), ("experiment_groups", "group_id"),
-                      ("user_assignments", "assignment_id"), ("products", "product_id"),
-                      ("shop_transactions", "transaction_id"), ("site_events", "event_id")]:
-        checks.append((name, "primary_key", key, _key_duplicates(t[name], [key])))
-    checks.append(("users", "unique", "user_uuid", _key_duplicates(t["users"], ["user_uuid"])))
-    checks.append(("user_assignments", "unique", "user_id,experiment_name",
-                   _key_duplicates(t["user_assignments"], ["user_id", "experiment_name"])))
-    for name, col in [("users", "user_uuid"), ("experiment_groups", "group_name"),
-                      ("shop_transactions", "transaction_date"), ("site_events", "event_type"),
-                      ("site_events", "event_timestamp")]:
-        checks.append((name, "not_null", col, _nulls(t[name], col)))
-    for name, fk, parent, pk in [("user_assignments", "user_id", "users", "user_id"),
-                                 ("user_assignments", "group_id", "experiment_groups", "group_id"),
-                                 ("shop_transactions", "user_id", "users", "user_id"),
-                                 ("shop_transactions", "product_id", "products", "product_id"),
-                                 ("site_events", "user_id", "users", "user_id"),
-                                 ("site_events", "product_id", "products", "product_id")]:
-        checks.append((name, "foreign_key", fk, _orphans(t[name], fk, t[parent], pk)))
-    parts = [df.select(F.lit(tn).alias("table_name"), F.lit(rule).alias("rule"),
-                       F.lit(col).alias("column_name"), "violations")
-             for tn, rule, col, df in checks]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    entries: dict[str, list] = {name: [] for name in PRIMARY_KEYS}
+    rules = []  # table, rule, column, key space, role
+
+    def add(table: str, rule: str, column: str, space: int, role: int = 0) -> None:
+        names = column.split(",")
+        filled = reduce(and_, [F.col(c).isNotNull() for c in names])
+        texts = [c for c in names if c in ("user_uuid", "experiment_name")]
+        numbers = [c for c in names if c not in texts]
+        missing = rule == "not_null"
+        entries[table].append(F.when(~filled if missing else filled, F.struct(
+            F.lit(space).alias("space"), F.lit(role).alias("role"),
+            (F.col(numbers[0]).cast("long") if numbers and not missing else F.lit(None).cast("long")).alias("number"),
+            (F.col(texts[0]) if texts and not missing else F.lit(None).cast("string")).alias("text"))))
+        rules.append((table, rule, column, space, role))
+
+    for space, (table, key) in enumerate(PRIMARY_KEYS.items()):
+        add(table, "primary_key", key, space)
+        for role, (child, column) in enumerate(REFERENCES.get(table, []), 1):
+            add(child, "foreign_key", column, space, role)
+    for rule, columns in (("unique", UNIQUE), ("not_null", REQUIRED)):
+        for table, column in columns:
+            add(table, rule, column, 1 + max(r[3] for r in rules))
+
+    found = reduce(DataFrame.unionAll, [
+        tables[name].select(F.explode(F.array_compact(F.array(*made))).alias("e")).select("e.*") for name, made in entries.items()])
+    roles = 1 + max(r[4] for r in rules)
+    keys = found.groupBy("space", "number", "text").agg(*[F.count_if(F.col("role") == i).alias(f"role_{i}") for i in range(roles)])
+
+    def violations(rule: str, space: int, role: int):
+        count = F.col(f"role_{role}")
+        if rule == "foreign_key":
+            count = F.when(F.col("role_0") == 0, count)
+        elif rule != "not_null":
+            count = F.when(count > 0, count - 1)
+        return F.coalesce(F.sum(F.when(F.col("space") == space, count)), F.lit(0))
+
+    totals = keys.agg(*[violations(rule, space, role).alias(f"rule_{i}") for i, (_, rule, _, space, role) in enumerate(rules)])
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
+                 F.col(f"rule_{i}").alias("violations")) for i, (table, rule, column, _, _) in enumerate(rules)])))
 
 
 def purchase_reconciliation(transactions: DataFrame, events: DataFrame) -> DataFrame:

@@ -93,8 +93,7 @@ def overall_retention_lift(spark: SparkSession, base: str) -> DataFrame:
 def cohort_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Row and cell counts, cohort range and retention range per experiment."""
     t = ShopTables(spark, base)
-    rows = co.cohort_rows(t.users, t.assignments, t.groups, t.transactions)
-    return co.cohort_coverage(rows, cells_of(t))
+    return co.cohort_coverage(t.users, t.assignments, t.groups, t.transactions, cells_of(t))
 
 
 def approx_cohort_retention(spark: SparkSession, base: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Decision and summary jobs over the stored tables in ``base``.
 
-These share one user table and one cohort cell table per job; the tests and
-rules run on a handful of rows per experiment.
+The user table is reduced once per job to one row of moments per experiment,
+stored, and read by both tests and all rules.
 """
 
 from __future__ import annotations
@@ -13,13 +13,19 @@ from splitscope.operators import decisions as de
 from splitscope.operators import experiment as ex
 from splitscope.plans.cohorts import cells_of
 from splitscope.plans.experiments import metrics_of
+from splitscope.session import reliable_checkpoint
 from splitscope.sources.tables import ShopTables
 
 
+def stored_moments(t: ShopTables) -> DataFrame:
+    """Arm sizes, conversions and revenue moments: one row per experiment, computed once."""
+    return reliable_checkpoint(ex.group_moments(metrics_of(t)))
+
+
 def test_results(spark: SparkSession, base: str) -> DataFrame:
     """Both significance tests per experiment in one shape."""
-    m = metrics_of(ShopTables(spark, base))
-    return de.test_results(ex.conversion_ztest(m), ex.revenue_welch_test(m))
+    m = stored_moments(ShopTables(spark, base))
+    return de.test_results(ex.ztest_of(m), ex.welch_of(m))
 
 
 def revenue_impact(spark: SparkSession, base: str) -> DataFrame:
@@ -30,22 +36,20 @@ def revenue_impact(spark: SparkSession, base: str) -> DataFrame:
 
 def rollout_decision(spark: SparkSession, base: str) -> DataFrame:
     """Rollout verdicts under both decision rules, and per-metric verdicts."""
-    m = metrics_of(ShopTables(spark, base))
-    return de.rollout_decision(ex.conversion_ztest(m), ex.revenue_welch_test(m))
+    m = stored_moments(ShopTables(spark, base))
+    return de.rollout_decision(ex.ztest_of(m), ex.welch_of(m))
 
 
 def recommendations(spark: SparkSession, base: str) -> DataFrame:
     """Advice rules that fire per experiment and rule set, in order."""
     t = ShopTables(spark, base)
-    m = metrics_of(t)
-    return de.recommendations(ex.conversion_ztest(m), ex.revenue_welch_test(m), m,
-                              ex.required_sample_size_table(m, 0.02),
+    m = stored_moments(t)
+    return de.recommendations(ex.ztest_of(m), ex.welch_of(m), m, ex.required_sizes_of(m, 0.02),
                               co.overall_retention_lift(cells_of(t)))
 
 
 def scorecard(spark: SparkSession, base: str) -> DataFrame:
     """Conversion, revenue-per-user and retention summary rows per experiment."""
     t = ShopTables(spark, base)
-    m = metrics_of(t)
-    return de.scorecard(ex.conversion_ztest(m), ex.revenue_welch_test(m),
-                        co.overall_retention_lift(cells_of(t)))
+    m = stored_moments(t)
+    return de.scorecard(ex.ztest_of(m), ex.welch_of(m), co.overall_retention_lift(cells_of(t)))

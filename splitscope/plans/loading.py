@@ -1,13 +1,11 @@
 """Feed loading jobs: read the raw order feed and derive the stored tables.
 
 ``feed_full_load`` composes the steps into a full refresh: every table is
-written to a fresh folder under the shared folder and then audited.
+published in one release under the shared folder and then audited.
 """
 
 from __future__ import annotations
 
-import os
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import and_
 
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 from splitscope.operators import loading as ld
 from splitscope.operators import quality as qu
 from splitscope.session import work_path
-from splitscope.sources import sinks
+from splitscope.sources import releases, sinks
 from splitscope.sources.feed import read_order_feed
 from splitscope.sources.tables import SCHEMAS, ShopTables, table_path, write_partitioned
 
@@ -161,22 +159,15 @@ def feed_full_load(spark: SparkSession, base: str, target: str | None = None,
                    feed_format: str = "parquet") -> DataFrame:
     """Full refresh from the order feed: write every derived table, then audit constraints.
 
-    Tables are written (overwrite) under ``target`` (a fresh folder under the
-    shared folder by default) together with the quarantined feed lines. The
-    result is the constraint audit of the written tables plus one
-    'row_count' row per table.
+    All tables are published as one release under ``target`` (a fresh folder under
+    the shared folder by default) together with the quarantined feed lines, so
+    readers never see new and old tables mixed. The result is the constraint audit
+    of the written tables plus one 'row_count' row per table.
     """
     loaded, quarantine = _feed(spark, base, feed_path, feed_format)
     target = target or work_path(spark, "feed_load")
     tables = build_feed_tables(loaded)
-    outputs = dict(tables, feed_quarantine=quarantine)
-    # The tables are independent writes; a few run at once.
-    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-        pending = [pool.submit(sinks.overwrite_table, df, os.path.join(target, f"{name}.parquet"))
-                   for name, df in outputs.items()]
-        for done in pending:
-            done.result()
-    stored = ShopTables(spark, target)
+    stored = ShopTables(spark, releases.publish(dict(tables, feed_quarantine=quarantine), target, parallel_writes))
     written = {name: stored.read(name) for name in tables}
     audit = qu.constraint_audit(written)
     counts = None

@@ -40,8 +40,8 @@ def _shared(t: ShopTables) -> tuple[DataFrame, DataFrame, DataFrame]:
 def report_tables(metrics: DataFrame, cells: DataFrame, funnel: DataFrame,
                   segment: str = "device_type") -> dict[str, DataFrame]:
     """Every result table of the full report, keyed by table name."""
-    z = ex.conversion_ztest(metrics)
-    w = ex.revenue_welch_test(metrics)
+    moments = reliable_checkpoint(ex.group_moments(metrics))
+    z, w = ex.ztest_of(moments), ex.welch_of(moments)
     retention = co.overall_retention_lift(cells)
     seg = sg.segment_metrics(metrics, segment)
     return {
@@ -54,7 +54,7 @@ def report_tables(metrics: DataFrame, cells: DataFrame, funnel: DataFrame,
         "revenue_by_group": ex.revenue_by_group(metrics),
         "test_results": de.test_results(z, w),
         "rollout_decision": de.rollout_decision(z, w),
-        "recommendations": de.recommendations(z, w, metrics, ex.required_sample_size_table(metrics), retention),
+        "recommendations": de.recommendations(z, w, moments, ex.required_sizes_of(moments), retention),
         "segment_metrics": seg,
         "segment_lift": sg.segment_lift(seg),
         "cohort_report": cells,
@@ -120,8 +120,8 @@ def notebook_analysis_run(spark: SparkSession, base: str) -> DataFrame:
     cells = co.cohort_cells(co.cohort_members(t.users, t.assignments, t.groups), t.transactions) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     report = ex.experiment_report(metrics)
-    z = ex.conversion_ztest(metrics)
-    w = ex.revenue_welch_test(metrics)
+    moments = reliable_checkpoint(ex.group_moments(metrics))
+    z, w = ex.ztest_of(moments), ex.welch_of(moments)
     retention = co.overall_retention_lift(cells)
     impact = de.revenue_impact(ex.revenue_by_group(metrics), metrics)
     decision = de.rollout_decision(z, w)
@@ -157,7 +157,7 @@ def notebook_analysis_run(spark: SparkSession, base: str) -> DataFrame:
     decision_cards = _cards(decision, "decision", [
         ("notebook_decision", c("notebook_decision")), ("report_decision", c("report_decision")),
         ("conversion_verdict", c("conversion_verdict")), ("revenue_verdict", c("revenue_verdict"))])
-    advice = de.recommendations(z, w, metrics, ex.required_sample_size_table(metrics), retention) \
+    advice = de.recommendations(z, w, moments, ex.required_sizes_of(moments), retention) \
         .where(c("rule_set") == "notebook").select(
             "experiment_name", F.lit("recommendation").alias("section"), "position",
             c("rule").alias("item"), F.lit(None).cast("double").alias("value"), c("rule").alias("text"))

@@ -10,7 +10,7 @@ rows:
   join against the target on the batch's event_id range;
 - ``live_funnel`` / ``live_conversion_ztest``: de-duplication state holds one
   entry per (user, stage) or per converted user - bounded by users, not by
-  events - and the small complete result is overwritten each batch;
+  events - and each batch publishes the small complete result anew;
 - ``live_daily_metrics``: each transaction is stored once, in a (month, batch)
   partition, and only the months a batch touches are recomputed.
 
@@ -29,6 +29,7 @@ from splitscope.operators import experiment as ex
 from splitscope.operators.funnel import STAGES, funnel_members
 from splitscope.operators.members import members, named_members
 from splitscope.session import reliable_checkpoint, work_path
+from splitscope.sources import releases
 from splitscope.sources.tables import SCHEMAS, ShopTables, table_path
 
 
@@ -95,18 +96,20 @@ def live_funnel(events: DataFrame, fmembers: DataFrame, target: str, checkpoint:
 
     State: one entry per (user, stage), where stage 'any' marks a user with any
     event. Each (user, stage) is emitted once, joined to the static members and
-    counted; the complete result (a few rows) overwrites ``target`` per batch.
+    counted; each batch publishes the complete result (a few rows) as table ``funnel`` of ``target``.
     """
     stage = F.when(F.col("event_type").isin(*STAGES.values()), F.col("event_type"))
     pairs = (events.where(F.col("user_id").isNotNull())
              .select("user_id", F.explode(F.array_compact(F.array(F.lit("any"), stage))).alias("stage"))
              .dropDuplicates(["user_id", "stage"]))
-    _ensure_table(events.sparkSession, target, FUNNEL_SCHEMA)
+    spark = events.sparkSession
+    if not releases.has_release(spark, target):  # a stream without rows has an empty result
+        releases.publish({"funnel": spark.createDataFrame([], FUNNEL_SCHEMA)}, target)
     counts = pairs.join(fmembers, "user_id").groupBy("experiment_name", "group_name").agg(
         *[F.count_if(F.col("stage") == t).alias(c) for c, t in STAGES.items()])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        releases.publish({"funnel": batch}, target)
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint)
 
@@ -117,7 +120,7 @@ def live_conversion_ztest(transactions: DataFrame, metric_members: DataFrame, ta
 
     State: the set of converted user_ids. Converted member rows are counted per
     experiment and arm; each batch the counts are combined with the static arm
-    sizes and the z-test row per experiment overwrites ``target``.
+    sizes and published as table ``ztest`` of ``target``, one row per experiment.
     """
     converted = transactions.where(F.col("user_id").isNotNull()).select("user_id").dropDuplicates(["user_id"])
     counts = converted.join(metric_members, "user_id").groupBy("experiment_name").agg(
@@ -134,9 +137,9 @@ def live_conversion_ztest(transactions: DataFrame, metric_members: DataFrame, ta
         batch.count()
         joined = sizes.join(batch, "experiment_name", "left").na.fill(0, ["x_c", "x_t"])
         cols = ex.ztest_columns(F.col("n_c"), F.col("n_t"), F.col("x_c"), F.col("x_t"))
-        joined.select("experiment_name", F.col("n_c").alias("control_users"),
-                      F.col("n_t").alias("treatment_users"), *[v.alias(k) for k, v in cols.items()]) \
-            .write.mode("overwrite").parquet(target)
+        releases.publish({"ztest": joined.select(
+            "experiment_name", F.col("n_c").alias("control_users"), F.col("n_t").alias("treatment_users"),
+            *[v.alias(k) for k, v in cols.items()])}, target)
         batch.unpersist()
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint)
@@ -211,7 +214,7 @@ def streaming_funnel(spark: SparkSession, base: str, target: str | None = None,
     # rebuilding them from the stored tables in every micro-batch.
     fmembers = reliable_checkpoint(funnel_members(t.users, t.assignments, t.groups))
     live_funnel(stream_table(spark, base, "site_events"), fmembers, target, checkpoint)
-    return spark.read.parquet(target).select("experiment_name", "group_name", *STAGES)
+    return releases.read_current(spark, target, "funnel").select("experiment_name", "group_name", *STAGES)
 
 
 def streaming_conversion_ztest(spark: SparkSession, base: str, target: str | None = None,
@@ -223,7 +226,7 @@ def streaming_conversion_ztest(spark: SparkSession, base: str, target: str | Non
     metric_members = reliable_checkpoint(
         members(t.assignments, t.users, t.groups).select("experiment_name", "user_id", "group_name"))
     live_conversion_ztest(stream_table(spark, base, "shop_transactions"), metric_members, target, checkpoint)
-    return spark.read.parquet(target)
+    return releases.read_current(spark, target, "ztest")
 
 
 def streaming_daily_metrics(spark: SparkSession, base: str, target: str | None = None,

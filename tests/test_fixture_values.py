@@ -175,7 +175,7 @@ def test_revenue_impact_and_decision(metrics):
 
 
 def test_recommendations_order(metrics, cells):
-    rec = de.recommendations(ex.conversion_ztest(metrics), ex.revenue_welch_test(metrics), metrics,
+    rec = de.recommendations(ex.conversion_ztest(metrics), ex.revenue_welch_test(metrics), ex.group_moments(metrics),
                              ex.required_sample_size_table(metrics), co.overall_retention_lift(cells))
     got = {}
     for r in rec.orderBy("rule_set", "position").collect():

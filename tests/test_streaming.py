@@ -13,6 +13,7 @@ from splitscope.operators import funnel as fu
 from splitscope.operators.members import members, named_members
 from splitscope.plans import experiments, funnels
 from splitscope.plans.reference_sql import STREAMING_DAILY_METRICS_SQL
+from splitscope.sources.releases import read_current
 from splitscope.sources.tables import SCHEMAS, ShopTables
 from splitscope.streaming import jobs
 from tests.compare import duck, same_rows
@@ -73,7 +74,7 @@ def test_live_funnel_equals_batch(spark, data_root, scratch):
     for upto in (2, 4):
         live = _stage(base, "site_events", scratch, upto)
         jobs.live_funnel(jobs.stream_table(spark, live, "site_events", files_per_batch=1), fmembers, target, ckpt)
-    got = spark.read.parquet(target).select("experiment_name", "group_name", *fu.STAGES)
+    got = read_current(spark, target, "funnel").select("experiment_name", "group_name", *fu.STAGES)
     ok, why = same_rows(got.collect(), funnels.conversion_funnel(spark, base).collect())
     assert ok, why
 
@@ -87,7 +88,7 @@ def test_live_ztest_equals_batch(spark, data_root, scratch):
         live = _stage(base, "shop_transactions", scratch, upto)
         jobs.live_conversion_ztest(jobs.stream_table(spark, live, "shop_transactions", files_per_batch=1),
                                    mm, target, ckpt)
-    ok, why = same_rows(spark.read.parquet(target).collect(), experiments.conversion_ztest(spark, base).collect())
+    ok, why = same_rows(read_current(spark, target, "ztest").collect(), experiments.conversion_ztest(spark, base).collect())
     assert ok, why
 
 
