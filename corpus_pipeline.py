@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before has kept. Its result is
 written as Parquet to the shared work folder and read again, so a lost executor
-never costs more than the stage at hand.
+never costs more than the stage at hand. The result before it is deleted then.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from splitscope.llm import decontamination, jobs, line_dedup, ngram_join, piece_tokens, quality_rules
-from splitscope.session import share_package, work_path
+from splitscope.session import discard, share_package, work_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +53,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages applied to the ``documents`` table; returns the tokens of what is left."""
-    docs = jobs.read(spark, sf_dir, "documents")
+    docs, last = jobs.read(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         path = work_path(spark, name.replace(" ", "-"))
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if last:
+            discard(spark, last)
+        last = path
     return docs

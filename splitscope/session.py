@@ -82,12 +82,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+_work_paths: set[str] = set()
+
+
 def work_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder path under the shared folder for one job run."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "runs", f"{name}-{uuid.uuid4().hex}")
+    """A fresh, unique folder path under the shared folder for one job run, with the folder's own file system."""
+    path = os.path.join(checkpoint_dir(spark), "runs", f"{name}-{uuid.uuid4().hex}")
+    _work_paths.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder of ``work_path`` whose data no later step reads. Other folders are refused."""
+    if path not in _work_paths:
+        raise ValueError(f"not a work folder of this run: {path}")
+    _work_paths.remove(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def reliable_checkpoint(df):

@@ -4,6 +4,7 @@ import pytest
 
 from splitscope.operators import cohorts as co
 from splitscope.plans import cohorts, decisions, quality
+from splitscope.session import discard, work_path
 from splitscope.sources import releases
 from splitscope.sources.tables import ShopTables
 
@@ -40,3 +41,15 @@ def test_coverage_counts_the_cohort_rows(spark, data_root):
     rows = co.cohort_rows(t.users, t.assignments, t.groups, t.transactions).groupBy("experiment_name").count()
     got = {r.experiment_name: r.cohort_rows for r in cohorts.cohort_coverage(spark, base).collect()}
     assert got == dict(map(tuple, rows.collect()))
+
+
+def test_only_own_work_folders_are_deleted(spark, tmp_path):
+    path = work_path(spark, "spare")
+    spark.range(3).write.parquet(path)
+    discard(spark, path)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        spark.read.parquet(path)
+    for other in (path, str(tmp_path)):
+        with pytest.raises(ValueError):
+            discard(spark, other)
+    assert tmp_path.exists()
