@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from splitscope.llm.components import connected_components, join_components
 from splitscope.llm.shingles import distinct_per_text, list_column, mix, shingle_hashes, text_slices, word_hashes
-from splitscope.session import release_finished, reliable_checkpoint, work_path
+from splitscope.session import discard, release_finished, reliable_checkpoint, work_path
 
 COORDINATES = 16
 PROFILE = 1024
@@ -234,9 +234,9 @@ class SimilarityJoin:
         wanted = reliable_checkpoint(wanted)
         packed = pack_texts(maybe_wanted(self.docs.select("doc_id", "text"), "text", wanted.select(F.col("text_hash").alias("hash"))))
         found = packed.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
-        path = work_path(self.docs.sparkSession, "similar-texts")
-        add_profiles(found.withColumnRenamed("packed", "text"), self.size).write.parquet(path)
-        return self.docs.sparkSession.read.parquet(path)
+        self.texts_path = work_path(self.docs.sparkSession, "similar-texts")
+        add_profiles(found.withColumnRenamed("packed", "text"), self.size).write.parquet(self.texts_path)
+        return self.docs.sparkSession.read.parquet(self.texts_path)
 
     def compare(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """Of distinct pairs ``a, b`` of sets, those that are similar enough: by coordinates, profiles, then n-grams."""
@@ -349,7 +349,9 @@ class SimilarityJoin:
         if not hot.isEmpty():
             split = split.where(F.col("sets") <= HOT_BLOCK).unionByName(self.split_blocks(self.rare_grams(hot, texts), found, 1))
         others = self.search_leaves(split, texts).join(pairs, ["a", "b"], "left_anti")
-        return join_components(found, self.verify(others, texts))
+        found = join_components(found, self.verify(others, texts))
+        discard(self.docs.sparkSession, self.texts_path)
+        return found
 
     @staticmethod
     def split_blocks(members: DataFrame, found: DataFrame, above: int) -> DataFrame:

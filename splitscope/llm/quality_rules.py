@@ -93,23 +93,22 @@ def measure_documents(docs: DataFrame, host: str = "source") -> DataFrame:
 def near_copies(one: bytes, other: bytes) -> bool:
     """Whether two texts, given by their word codes, are edited copies of each other.
 
-    Lines that both hold are set aside. The rest must agree in half of its pairs of
-    neighbouring words, or be less than 2 % of the texts.
+    Lines that both hold are set aside. The rest must agree in a third of its runs of
+    three words, which an edit of up to 3 words in 10 leaves, or be less than 2 % of the texts.
     """
     a, b = Counter(one.split(b"\0")), Counter(other.split(b"\0"))
     rest = [a - b, b - a]
-    size = 2 if sum(len(x) * n for lines in rest for x, n in lines.items()) < 5000 else 3  # codes repeat in long texts
     runs = []
     for lines in rest:
         found = Counter()
         for line, n in lines.items():
             line = b"\0" + line + b"\0"
-            for k in range(max(len(line) - size + 1, 1)):
-                found[line[k:k + size]] += n
+            for k in range(max(len(line) - 2, 1)):
+                found[line[k:k + 3]] += n
         runs.append(found)
     total = runs[0].total() + runs[1].total()
     different = total - 2 * (runs[0] & runs[1]).total()
-    return 2 * different <= total or 50 * different < len(one) + len(other)
+    return 3 * different <= 2 * total or 50 * different < len(one) + len(other)
 
 
 def find_near_copies(measured: DataFrame) -> DataFrame:

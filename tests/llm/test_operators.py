@@ -137,6 +137,17 @@ def test_edited_copies_do_not_become_boilerplate(make):
     assert left == {r[0]: r[1] for r in rows}
 
 
+def test_length_does_not_change_what_a_copy_is():
+    """Texts of random word codes: copies with a tenth of their words edited, and other texts, short and very long."""
+    rng = np.random.Generator(np.random.PCG64(6))
+    for n in (12, 200, 4000, 40_000):
+        for _ in range(3):
+            text, other = rng.integers(1, 256, (2, n), np.uint8)
+            edited = np.where(np.arange(n) % 10 == 5, other, text)
+            assert quality_rules.near_copies(b"\0" + text.tobytes(), b"\0" + edited.tobytes())
+            assert not quality_rules.near_copies(b"\0" + text.tobytes(), b"\0" + other.tobytes())
+
+
 def test_a_long_block_on_many_pages_is_boilerplate(make):
     block = "\n".join(prose(500 + k, 8) for k in range(40))
     own = {i: "\n".join(prose(1000 + 3 * i + k, 8) for k in range(3)) for i in range(100)}
