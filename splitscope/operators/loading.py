@@ -81,14 +81,15 @@ def product_name(category: Column, line_id: Column) -> Column:
     return F.concat(F.lit("Product "), category, F.lit(" "), line_id.cast("string"))
 
 
-def _cents(amount: Column) -> Column:
-    return F.round(amount, 2).cast("decimal(10,2)")
+def to_cents(amount: Column) -> Column:
+    """Amount rounded to cents; NULL if it isn't finite or too large."""
+    return F.round(amount, 2).try_cast("decimal(10,2)")
 
 
 def product_dim(feed: DataFrame) -> DataFrame:
     """Distinct (product_name, category, price) of one product per feed line."""
     return feed.select(product_name(F.col("category"), F.col("transaction_id")).alias("product_name"),
-                       "category", _cents(F.col("total_amount")).alias("price")).distinct()
+                       "category", to_cents(F.col("total_amount")).alias("price")).distinct()
 
 
 def transaction_fact(feed: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def transaction_fact(feed: DataFrame) -> DataFrame:
         "transaction_id", "user_name",
         product_name(F.col("category"), F.col("transaction_id")).alias("product_name"),
         "transaction_date", F.lit(1).cast("int").alias("quantity"),
-        _cents(F.col("total_amount")).alias("total_amount"),
+        to_cents(F.col("total_amount")).alias("total_amount"),
         name_uuid("transaction_id", namespace="session:").alias("session_id"))
 
 

@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitscope.operators import carts, quality, segments, starts, validity
+from splitscope.operators import carts, forecast, quality, resampling, segments, starts, validity
 from splitscope.operators.members import members, named_members
 from splitscope.plans.experiments import metrics_of
-from splitscope.session import work_path
+from splitscope.session import share_package, work_path
 from splitscope.sources import sinks
 from splitscope.sources.tables import ShopTables
 
@@ -66,3 +66,21 @@ def purchase_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Orders without a purchase event, and purchase events without an order."""
     t = ShopTables(spark, base)
     return quality.purchase_reconciliation(t.transactions, t.events)
+
+
+def revenue_lift_interval(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per user of every group against control, with an interval that holds for skewed revenue."""
+    share_package(spark)
+    return resampling.revenue_lift_interval(metrics_of(ShopTables(spark, base)))
+
+
+def aa_validation(spark: SparkSession, base: str, splits: int = 1000) -> DataFrame:
+    """How often the significance tests see a difference between random halves of control."""
+    share_package(spark)
+    return resampling.aa_validation(metrics_of(ShopTables(spark, base)), splits)
+
+
+def customer_value_forecast(spark: SparkSession, base: str, cutoff: dt.datetime = dt.datetime(2025, 10, 1)) -> DataFrame:
+    """What each customer will spend in the 90 days after ``cutoff``, beside what they did spend."""
+    t = ShopTables(spark, base)
+    return forecast.customer_value_forecast(t.users, t.transactions, cutoff)

@@ -59,6 +59,12 @@ def current_folder(spark: SparkSession, root: str) -> str:
     return os.path.join(root, newest["folder"])
 
 
+def read_all(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` of all complete releases under ``root``, for tables to which each release only adds."""
+    folders = [r["folder"] for r in spark.read.schema(RELEASES_SCHEMA).parquet(_releases(root)).select("folder").collect()]
+    return spark.read.parquet(*[os.path.join(root, folder, f"{name}.parquet") for folder in folders])
+
+
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Table ``name`` of the newest complete release under ``root``."""
     return spark.read.parquet(os.path.join(current_folder(spark, root), f"{name}.parquet"))
