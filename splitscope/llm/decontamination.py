@@ -23,6 +23,8 @@ from splitscope.llm.shingles import distinct_per_text, mix, shingle_hashes, text
 #: A whole item that keeps 80 % of its shingles agrees with its passage in one of these but for a chance of 1 in 10**6.
 PERMUTATIONS = 72
 ITEM_BLOCK = 50_000
+#: Text of a block of items, which goes to every task, unless a single item is longer.
+ITEM_BYTES = 32_000_000
 _FILTER_BITS = 24
 _SALTS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, PERMUTATIONS, dtype=np.uint64)
 
@@ -83,21 +85,21 @@ class ItemIndex:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, size: int = 5, threshold: float = 0.8,
-               item_block: int = ITEM_BLOCK) -> DataFrame:
+               item_block: int = ITEM_BLOCK, item_bytes: int = ITEM_BYTES) -> DataFrame:
     """``doc_id, item_id, n_shared, containment`` of every benchmark item that a document holds.
 
     An item is held if ``threshold`` or more of its distinct shingles (runs of
     ``size`` words, A-Z folded) are in the document. An item or document with fewer
     words is a single shingle, so such an item only matches an equal text. Null and
     empty texts match nothing, equal results are given once. Items are searched for
-    in blocks of ``item_block``, each of which goes to all tasks; the documents are
-    read once for each block and never shuffled.
+    in blocks of ``item_block`` items or about ``item_bytes`` of text, each of which goes to
+    all tasks; the documents are read once for each block and never shuffled.
     """
     spark = docs.sparkSession
     source = docs.select("doc_id", F.col("text").cast("string"))
     kind = source.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, item_id long, n_shared long, containment double"
-    found, block = None, []
+    found, block, held = None, [], 0
 
     def search(index) -> DataFrame:
         shared = spark.sparkContext.broadcast(index)
@@ -119,9 +121,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, size: int = 5, threshold: floa
 
     for item in items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).toLocalIterator():
         block.append(item)
-        if len(block) == item_block:
+        held += len((item["text"] or "").encode())
+        if len(block) == item_block or held >= item_bytes:
             part = search(ItemIndex(*map(list, zip(*block)), size))
-            found, block = (part if found is None else found.unionAll(part)), []
+            found, block, held = (part if found is None else found.unionAll(part)), [], 0
     if block:
         part = search(ItemIndex(*map(list, zip(*block)), size))
         found = part if found is None else found.unionAll(part)
