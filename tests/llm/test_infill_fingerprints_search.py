@@ -165,6 +165,14 @@ def test_search_matches_brute_force(spark, k, monkeypatch):
     assert sorted(map(tuple, got), key=str) == brute_force(docs, items, k)
 
 
+def test_index_rows_do_not_grow_with_a_shard(spark):
+    """Parquet readers hold thousands of rows at once, so a row has the postings of one term only."""
+    docs = spark.createDataFrame([(i, f"common {' '.join(words(i, 20))}") for i in range(400)], DOCS).coalesce(1)
+    index = ranked_search.build_index(docs)
+    largest, postings = index.agg(F.max(F.size("places")), F.sum(F.size("places"))).first()
+    assert largest == 400 and postings == sum(len(set(terms_of(r["text"]))) for r in docs.collect())
+
+
 def test_reading_stops_before_the_lists_end():
     """With one clearly best document, most postings stay unread: the stop rule and not the lists' length ends the search."""
     places = np.arange(100_000)
