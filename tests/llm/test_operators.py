@@ -91,6 +91,30 @@ def test_a_passage_of_many_documents_compares_few_pairs(make, monkeypatch):
     assert sum(compared) < 100_000  # of two million
 
 
+def test_a_short_common_passage_makes_no_more_keys(make, monkeypatch):
+    """Similar texts that share a passage with many others still meet by the rest of their words."""
+    passage = prose(78, 60)
+    rows = [(i, f"{prose(3000 + i, 150)} {passage}") for i in range(400)] + [(5000, f"{prose(3000, 150)} changed {passage}")]
+    parted = []
+    rare = ngram_join.SimilarityJoin.rare_grams
+    monkeypatch.setattr(ngram_join.SimilarityJoin, "rare_grams", lambda self, nodes, texts: parted.append(nodes.count()) or rare(self, nodes, texts))
+    found = {r["doc_id"]: r["component_id"] for r in ngram_join.link_similar_documents(make(*rows), 4, 85).collect()}
+    assert found == {**{i: i for i in range(400)}, 5000: 0}
+    assert sum(parted) < 20  # of 401
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_similar_sets_share_as_many_keys_as_stated(percent):
+    rng = np.random.default_rng(5)
+    for n in [1, 2, 5, 17, 60, 127, 128, 300, 1000]:
+        for _ in range(20):
+            whole = np.sort(rng.integers(0, 2**63, n, dtype=np.uint64) * np.uint64(2))
+            least = -(-percent * n // 100)
+            part = np.sort(rng.permutation(whole)[:rng.integers(least, n + 1)])
+            (a, a_shared), (b, b_shared) = (ngram_join.group_keys(x, ngram_join.mix(x), percent) for x in (whole, part))
+            assert len(np.intersect1d(a, b)) >= max(a_shared, b_shared)
+
+
 def test_components_grow_by_links(spark):
     first = components.connected_components(spark.createDataFrame([(1, 2), (5, 6), (8, 9)], "a long, b long"))
     more = spark.createDataFrame([(2, 6), (6, 5), (11, 12)], "a long, b long")
