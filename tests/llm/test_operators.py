@@ -7,15 +7,17 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from splitscope.llm import (chat_format, components, decontamination, html_text, jobs, language_model, line_dedup, ngram_join,
-                            piece_tokens, quality_rules, secret_scan, url_filter)
+                            piece_tokens, quality_rules, secret_scan, shingles, url_filter)
 from splitscope.session import share_package
 
 DOCS = "doc_id long, text string, source string, lang string"
@@ -49,6 +51,16 @@ def odd(make):
                 (6, prose(6, 80), None, None))
 
 
+def test_hashing_a_large_column_needs_little_memory():
+    texts = pa.array([prose(i, 2000) for i in range(400)])
+    tracemalloc.start()
+    for _, part in shingles.text_slices(texts):
+        shingles.distinct_per_text(*shingles.shingle_hashes(*shingles.word_hashes(part), 5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert texts.nbytes > 5_000_000 and peak < 30_000_000
+
+
 def test_similar_documents_match_brute_force(make):
     rng, rows = random.Random(1), []
     for group in range(12):
